@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) that states what some queries return.
+
+Each ``sql/<name>.sql`` file computes the result of the query of that name
+over the line tables registered as views under their own names. The tests
+compare the Spark queries with these statements.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+ORACLE_SQL: dict[str, str] = {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -6,6 +6,7 @@ paths), because Spark itself resolves the file system of a path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,16 +43,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the session.
 
     Intermediate tables are written here so that lineage can be cut without
-    relying on executor-local storage. The folder must be on storage every
-    executor can reach, so it is never guessed.
+    relying on executor-local storage. On a cluster the folder must be set
+    (``spark.checkpoint.dir``) to storage every executor can reach, so it is
+    never guessed there. A local-mode session without one, where driver and
+    executors share one machine, gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder on shared storage"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
