@@ -10,13 +10,14 @@ inflow a vertex gets exactly ``1 - d`` (``0.15000000000000002`` for 0.85).
 
 Layout of the loop: the static edges are hash-partitioned by source and the
 vertex table by title, with the same partition count, and both are persisted.
-Each round's state comes out of ``vertices LEFT JOIN inflow`` and so keeps the
-vertex partitioning; the next round joins it to the edges without moving
-either side. The only shuffle per round is the grouped sum of shares by
-target, which is partially aggregated first, so a hub with a huge in-degree
-receives at most one row per task. Every ``checkpoint_every`` rounds the state
-is written to the checkpoint folder and read back, which bounds lineage if
-executors are lost.
+Each round's state ``(title, deg, rank)`` comes out of ``vertices LEFT JOIN
+inflow`` and so keeps the vertex partitioning; the next round joins it to the
+edges without moving either side. The only shuffle per round is the grouped
+sum of shares by target, which is partially aggregated first, so a hub with a
+huge in-degree receives at most one row per task. Every ``checkpoint_every``
+rounds the state is written to the checkpoint folder and read back: that
+bounds lineage if executors are lost, and keeps the plan (and adaptive
+re-planning after each stage) from growing with the round count.
 """
 
 from __future__ import annotations
@@ -114,23 +115,35 @@ def prepare_graph(graph: RankGraph, partitions: int | None = None) -> PreparedGr
     return PreparedGraph(vertices=vertices, edges=edges)
 
 
-def round_from(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
-    """One round on a prepared graph; ``state`` is ``(title, rank)``."""
-    senders = prepared.vertices.where(F.col("deg") > 0)
-    unit = state.join(senders, "title").select(
+def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
+    """One round on ``state(title, deg, rank)``; returns the same shape.
+
+    ``state`` keeps the vertex partitioning (it comes out of the left join
+    with the vertex table), so joining it to the edges moves neither side.
+    """
+    unit = state.where(F.col("deg") > 0).select(
         F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
     )
     inflow = (
         prepared.edges.join(unit, "src")
-        .select("dst", (F.col("m") * F.col("unit")).alias("share"))
         .groupBy("dst")
-        .agg(F.sum("share").alias("inflow"))
+        .agg(F.sum(F.col("m") * F.col("unit")).alias("inflow"))
+        .withColumnRenamed("dst", "title")
     )
-    return prepared.vertices.join(inflow.withColumnRenamed("dst", "title"), "title", "left").select(
-        "title", damp("inflow", damping).alias("rank")
+    return prepared.vertices.join(inflow, "title", "left").select(
+        "title", "deg", damp("inflow", damping).alias("rank")
     )
 
 
+def _with_degree(prepared: PreparedGraph, ranks: DataFrame) -> DataFrame:
+    return prepared.vertices.join(ranks.select("title", "rank"), "title").select("title", "deg", "rank")
+
+
+def round_from(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
+    """One round on a prepared graph; ``state`` is ``(title, rank)``."""
+    return _step(prepared, _with_degree(prepared, state), damping).select("title", "rank")
+
+
 def iterate_ranks(
     graph: RankGraph | PreparedGraph,
     ranks: DataFrame,
@@ -138,33 +151,35 @@ def iterate_ranks(
     damping: float = DEFAULT_DAMPING,
     *,
     checkpoint_dir: str | None = None,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 2,
     on_round: Callable[[int, DataFrame], DataFrame | None] | None = None,
     first_round: int = 1,
 ) -> DataFrame:
     """Apply the round rule ``iterations`` times; returns ``(title, rank)``.
 
     ``checkpoint_dir``: a folder on shared storage under which every
-    ``checkpoint_every`` rounds the state is written and read back, to bound
-    lineage. The caller owns that folder and removes it when the result is no
-    longer needed. ``on_round(k, state)`` is called after round k (numbered
-    from ``first_round``) with the ``(title, rank)`` state; a DataFrame it
-    returns becomes the state (used to save every round and continue from the
-    saved copy).
+    ``checkpoint_every`` rounds the state is written and read back. That cuts
+    the lineage (a lost executor costs at most that many rounds) and keeps the
+    query plan small; without it the plan grows with every round. The caller
+    owns the folder and removes it when the result is no longer needed.
+    ``on_round(k, state)`` is called after round k (numbered from
+    ``first_round``) with the ``(title, rank)`` state; a DataFrame it returns
+    becomes the state (used to save every round and continue from the saved
+    copy).
     """
     if iterations < 0:
         raise ValueError("iterations must not be negative")
     prepared = graph if isinstance(graph, PreparedGraph) else prepare_graph(graph)
     spark = ranks.sparkSession
-    state = ranks.select("title", "rank")
+    state = _with_degree(prepared, ranks) if "deg" not in ranks.columns else ranks.select("title", "deg", "rank")
     run_id = uuid.uuid4().hex
     last = first_round + iterations - 1
     for k in range(first_round, last + 1):
-        state = round_from(prepared, state, damping)
+        state = _step(prepared, state, damping)
         if on_round is not None:
-            replaced = on_round(k, state)
+            replaced = on_round(k, state.select("title", "rank"))
             if replaced is not None:
-                state = replaced
+                state = _with_degree(prepared, replaced)
         elif (
             checkpoint_dir is not None
             and checkpoint_every > 0
@@ -174,7 +189,7 @@ def iterate_ranks(
             path = f"{checkpoint_dir.rstrip('/')}/ranks-{run_id}-round-{k:04d}"
             state.write.parquet(path)
             state = spark.read.parquet(path)
-    return state
+    return state.select("title", "rank")
 
 
 def sort_ranks(ranks: DataFrame) -> DataFrame:
