@@ -13,7 +13,8 @@ from linkrank.functions import has_title_tags, links_of, title_of
 
 # The link-count table marks the row that counts non-empty lines with a null
 # title and a null link.
-_NO_TITLE = F.lit(None).cast("string")
+def _no_title():
+    return F.lit(None).cast("string")
 
 
 def drop_empty_lines(corpus: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def link_counts(corpus: DataFrame) -> DataFrame:
     one row per task. The marker group's ``cnt`` is the page count N.
     """
     lines = drop_empty_lines(corpus).select(title_of("value").alias("title"), "value")
-    marker = F.array(F.struct(_NO_TITLE.alias("title"), _NO_TITLE.alias("link")))
+    marker = F.array(F.struct(_no_title().alias("title"), _no_title().alias("link")))
     links = F.when(F.col("title") == "", F.array().cast("array<string>")).otherwise(links_of("value"))
     pairs = F.concat(
         marker,

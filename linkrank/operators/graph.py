@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ from linkrank.functions import (
 )
 from linkrank.operators.corpus import links_only
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+def _empty_strings():
+    return F.array().cast("array<string>")
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,12 @@ class RankGraph:
 
     vertices: DataFrame
     edges: DataFrame
+    held: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Unpersist intermediate tables persisted while building the graph."""
+        for df in self.held:
+            df.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -91,7 +99,7 @@ def normalize_targets(link_graph: DataFrame) -> DataFrame:
     rows = link_graph.select(
         cut_title("title").alias("vertex"),
         (~F.col("title").contains("\t")).cast("int").alias("untabbed"),
-        F.when(tabbed, _EMPTY_STRINGS).otherwise(clean_link_list("links")).alias("targets"),
+        F.when(tabbed, _empty_strings()).otherwise(clean_link_list("links")).alias("targets"),
     )
     return rows.groupBy("vertex").agg(F.max_by("targets", "untabbed").alias("targets")).select(
         F.col("vertex").alias("title"), "targets"
@@ -159,6 +167,9 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
         .when(key < F.col("g"), F.array(full))
         .otherwise(F.array(rest, cut))
     )
+    # Items and their per-title aggregate are both partitioned by title, so
+    # the grouping by (src, dst) below needs no further shuffle. The edge
+    # table is read twice (degrees, and the edges themselves), so it is kept.
     edges = (
         items.join(last_full, "title", "left")
         .select("title", F.explode(parts).alias("p"))
@@ -166,6 +177,7 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
         .select(F.col("title").alias("src"), F.col("p.mult").alias("mult"), F.explode("p.pieces").alias("dst"))
         .groupBy("src", "dst")
         .agg(F.sum("mult").alias("m"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     degrees = edges.groupBy("src").agg(F.sum("m").alias("deg"))
@@ -175,7 +187,7 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
         .join(degrees.withColumnRenamed("src", "title"), "title", "left")
         .select("title", F.coalesce("deg", F.lit(0).cast("long")).alias("deg"))
     )
-    return RankGraph(vertices=vertices, edges=edges)
+    return RankGraph(vertices=vertices, edges=edges, held=(edges,))
 
 
 def rank_graph_from_targets(targets: DataFrame) -> RankGraph:
@@ -250,5 +262,5 @@ def setup_rank_state(graph_lines: DataFrame, page_count: int) -> DataFrame:
         .otherwise(F.raise_error(F.concat(F.lit("link-graph line without a tab: "), F.substring(v, 1, 120))))
         .alias("title"),
         F.lit(1.0 / page_count).alias("rank"),
-        F.when(tabs == 1, split_drop_trailing(cleaned)).otherwise(_EMPTY_STRINGS).alias("targets"),
+        F.when(tabs == 1, split_drop_trailing(cleaned)).otherwise(_empty_strings()).alias("targets"),
     )

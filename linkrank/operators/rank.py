@@ -100,10 +100,13 @@ class PreparedGraph:
 
     vertices: DataFrame
     edges: DataFrame
+    source: RankGraph | None = None
 
     def release(self) -> None:
         self.vertices.unpersist()
         self.edges.unpersist()
+        if self.source is not None:
+            self.source.release()
 
 
 def prepare_graph(graph: RankGraph, partitions: int | None = None) -> PreparedGraph:
@@ -112,7 +115,7 @@ def prepare_graph(graph: RankGraph, partitions: int | None = None) -> PreparedGr
     parts = partitions or _partitions(spark)
     vertices = graph.vertices.repartition(parts, "title").persist(StorageLevel.MEMORY_AND_DISK)
     edges = resolve(graph).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedGraph(vertices=vertices, edges=edges)
+    return PreparedGraph(vertices=vertices, edges=edges, source=graph)
 
 
 def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
@@ -124,13 +127,15 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
     unit = state.where(F.col("deg") > 0).select(
         F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
     )
+    # Shuffle-hash hints keep both joins on the existing hash partitioning:
+    # a broadcast would re-ship the state every round and grows with V.
     inflow = (
-        prepared.edges.join(unit, "src")
+        prepared.edges.join(unit.hint("shuffle_hash"), "src")
         .groupBy("dst")
         .agg(F.sum(F.col("m") * F.col("unit")).alias("inflow"))
         .withColumnRenamed("dst", "title")
     )
-    return prepared.vertices.join(inflow, "title", "left").select(
+    return prepared.vertices.join(inflow.hint("shuffle_hash"), "title", "left").select(
         "title", "deg", damp("inflow", damping).alias("rank")
     )
 
