@@ -101,6 +101,7 @@ class PreparedGraph:
     vertices: DataFrame
     edges: DataFrame
     source: RankGraph | None = None
+    broadcast_state: bool = False
 
     def release(self) -> None:
         self.vertices.unpersist()
@@ -109,13 +110,36 @@ class PreparedGraph:
             self.source.release()
 
 
-def prepare_graph(graph: RankGraph, partitions: int | None = None) -> PreparedGraph:
-    """Partition and persist a graph once, before the rounds reuse it."""
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (-1 when broadcasts are off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
+    return int(float(digits) * _UNITS.get(text[len(digits):], 1)) if digits.lstrip("-") else -1
+
+
+def prepare_graph(
+    graph: RankGraph, partitions: int | None = None, broadcast_bytes: int | None = None
+) -> PreparedGraph:
+    """Partition and persist a graph once, before the rounds reuse it.
+
+    The exact size of the per-round state -- vertex count and title bytes,
+    measured here -- decides the join strategy of the rounds: a state within
+    ``broadcast_bytes`` (default: the session's broadcast threshold) is
+    broadcast to the edges; a larger one stays co-partitioned with them.
+    """
     spark = graph.vertices.sparkSession
     parts = partitions or _partitions(spark)
     vertices = graph.vertices.repartition(parts, "title").persist(StorageLevel.MEMORY_AND_DISK)
     edges = resolve(graph).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedGraph(vertices=vertices, edges=edges, source=graph)
+    stats = vertices.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("title")).alias("b")).first()
+    state_bytes = int(stats["b"] or 0) + 32 * int(stats["n"])
+    limit = _broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
+    return PreparedGraph(
+        vertices=vertices, edges=edges, source=graph, broadcast_state=0 <= state_bytes <= limit
+    )
 
 
 def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
@@ -127,15 +151,17 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
     unit = state.where(F.col("deg") > 0).select(
         F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
     )
-    # Shuffle-hash hints keep both joins on the existing hash partitioning:
-    # a broadcast would re-ship the state every round and grows with V.
+    # A state of measured small size is broadcast. Otherwise shuffle-hash
+    # hints keep both joins on the existing hash partitioning, so neither the
+    # edges nor the state move and no side is sorted.
+    small = prepared.broadcast_state
     inflow = (
-        prepared.edges.join(unit.hint("shuffle_hash"), "src")
+        prepared.edges.join(F.broadcast(unit) if small else unit.hint("shuffle_hash"), "src")
         .groupBy("dst")
         .agg(F.sum(F.col("m") * F.col("unit")).alias("inflow"))
         .withColumnRenamed("dst", "title")
     )
-    return prepared.vertices.join(inflow.hint("shuffle_hash"), "title", "left").select(
+    return prepared.vertices.join(F.broadcast(inflow) if small else inflow.hint("shuffle_hash"), "title", "left").select(
         "title", "deg", damp("inflow", damping).alias("rank")
     )
 

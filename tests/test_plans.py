@@ -42,7 +42,8 @@ def test_no_python_udf_in_the_pipeline(spark):
 
 def test_a_round_shuffles_only_the_inflow(spark):
     counts = link_counts(corpus(spark, REPEATS + MARKUP)).cache()
-    prepared = prepare_graph(corpus_rank_graph(counts))
+    prepared = prepare_graph(corpus_rank_graph(counts), broadcast_bytes=-1)
+    assert not prepared.broadcast_state
     seeded = _with_degree(prepared, init_ranks(prepared.vertices, page_count_of(counts)))
     state = _step(prepared, seeded, 0.85).cache()  # a state that came out of a round
     state.count()
@@ -58,3 +59,11 @@ def test_a_round_shuffles_only_the_inflow(spark):
     state.unpersist()
     prepared.release()
     counts.unpersist()
+
+
+def test_a_small_state_is_broadcast_by_measured_size(spark):
+    counts = link_counts(corpus(spark, REPEATS + MARKUP)).cache()
+    prepared = prepare_graph(corpus_rank_graph(counts), broadcast_bytes=1 << 20)
+    assert prepared.broadcast_state
+    prepared.release()
+    counts.unpersist()
