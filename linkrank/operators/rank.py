@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import RankGraph, resolve
+from linkrank.sources.fs import checkpoint_root
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
@@ -102,16 +103,26 @@ class PreparedGraph:
     edges: DataFrame
     source: RankGraph | None = None
     broadcast_state: bool = False
+    heavy: DataFrame | None = None
+    heavy_edges: DataFrame | None = None
 
     def release(self) -> None:
         self.vertices.unpersist()
         self.edges.unpersist()
+        for df in (self.heavy, self.heavy_edges):
+            if df is not None:
+                df.unpersist()
         if self.source is not None:
             self.source.release()
 
 
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
+# A source counts as heavy when its out-degree exceeds this many times the
+# average number of edges per partition (and at least HEAVY_MIN_DEGREE).
+HEAVY_FACTOR = 4
+HEAVY_MIN_DEGREE = 100_000
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes (-1 when broadcasts are off)."""
@@ -120,8 +131,33 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(float(digits) * _UNITS.get(text[len(digits):], 1)) if digits.lstrip("-") else -1
 
 
+def _heavy_sources(
+    vertices: DataFrame, threshold: int, budget: int
+) -> tuple[DataFrame | None, int]:
+    """Titles with ``deg > threshold`` whose total size fits ``budget`` bytes.
+
+    At most ``sum(deg) / threshold`` titles qualify. If their measured size
+    exceeds the budget the threshold is raised until it fits, so the set that
+    is broadcast every round has a proven bound.
+    """
+    while True:
+        row = vertices.where(F.col("deg") > threshold).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("title")).alias("b")
+        ).first()
+        n, size = int(row["n"]), int(row["b"] or 0) + 16 * int(row["n"])
+        if n == 0:
+            return None, threshold
+        if size <= budget:
+            heavy = vertices.where(F.col("deg") > threshold).select(F.col("title").alias("src"))
+            return heavy.persist(StorageLevel.MEMORY_AND_DISK), threshold
+        threshold *= 4
+
+
 def prepare_graph(
-    graph: RankGraph, partitions: int | None = None, broadcast_bytes: int | None = None
+    graph: RankGraph,
+    partitions: int | None = None,
+    broadcast_bytes: int | None = None,
+    heavy_degree: int | None = None,
 ) -> PreparedGraph:
     """Partition and persist a graph once, before the rounds reuse it.
 
@@ -129,16 +165,42 @@ def prepare_graph(
     measured here -- decides the join strategy of the rounds: a state within
     ``broadcast_bytes`` (default: the session's broadcast threshold) is
     broadcast to the edges; a larger one stays co-partitioned with them.
+
+    Co-partitioning puts all edges of one source in one partition, so a source
+    with a huge out-degree would make one task do its work every round. Such
+    heavy sources (out-degree above ``heavy_degree``, by default a multiple of
+    the average edges per partition) are split off: their edges are spread by
+    (source, target) and meet their ranks through a broadcast of the heavy
+    sources' per-round shares, whose size is measured and bounded.
     """
     spark = graph.vertices.sparkSession
     parts = partitions or _partitions(spark)
     vertices = graph.vertices.repartition(parts, "title").persist(StorageLevel.MEMORY_AND_DISK)
-    edges = resolve(graph).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    stats = vertices.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("title")).alias("b")).first()
+    stats = vertices.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("title")).alias("b"), F.sum("deg").alias("e")
+    ).first()
     state_bytes = int(stats["b"] or 0) + 32 * int(stats["n"])
     limit = _broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
+    small = 0 <= state_bytes <= limit
+    resolved = resolve(graph)
+    heavy = None
+    if not small:
+        threshold = heavy_degree
+        if threshold is None:
+            threshold = max(HEAVY_MIN_DEGREE, HEAVY_FACTOR * int(stats["e"] or 0) // parts)
+        heavy, _ = _heavy_sources(vertices, threshold, max(limit, 1 << 20))
+    if heavy is None:
+        edges = resolved.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        return PreparedGraph(vertices=vertices, edges=edges, source=graph, broadcast_state=small)
+    light = resolved.join(F.broadcast(heavy), "src", "left_anti")
+    edges = light.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    heavy_edges = (
+        resolved.join(F.broadcast(heavy), "src", "left_semi")
+        .repartition(parts, "src", "dst")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     return PreparedGraph(
-        vertices=vertices, edges=edges, source=graph, broadcast_state=0 <= state_bytes <= limit
+        vertices=vertices, edges=edges, source=graph, broadcast_state=False, heavy=heavy, heavy_edges=heavy_edges
     )
 
 
@@ -155,12 +217,17 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
     # hints keep both joins on the existing hash partitioning, so neither the
     # edges nor the state move and no side is sorted.
     small = prepared.broadcast_state
-    inflow = (
-        prepared.edges.join(F.broadcast(unit) if small else unit.hint("shuffle_hash"), "src")
-        .groupBy("dst")
-        .agg(F.sum(F.col("m") * F.col("unit")).alias("inflow"))
-        .withColumnRenamed("dst", "title")
+    shares = prepared.edges.join(F.broadcast(unit) if small else unit.hint("shuffle_hash"), "src").select(
+        "dst", (F.col("m") * F.col("unit")).alias("share")
     )
+    if prepared.heavy is not None:
+        heavy_units = unit.join(F.broadcast(prepared.heavy), "src", "left_semi")
+        shares = shares.unionByName(
+            prepared.heavy_edges.join(F.broadcast(heavy_units), "src").select(
+                "dst", (F.col("m") * F.col("unit")).alias("share")
+            )
+        )
+    inflow = shares.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
     return prepared.vertices.join(F.broadcast(inflow) if small else inflow.hint("shuffle_hash"), "title", "left").select(
         "title", "deg", damp("inflow", damping).alias("rank")
     )
@@ -205,21 +272,23 @@ def iterate_ranks(
     state = _with_degree(prepared, ranks) if "deg" not in ranks.columns else ranks.select("title", "deg", "rank")
     run_id = uuid.uuid4().hex
     last = first_round + iterations - 1
+    # With heavy sources split off, a round reads its input state twice, so
+    # the plan must be cut after every round or it would double each time.
+    every = 1 if prepared.heavy is not None else checkpoint_every
     for k in range(first_round, last + 1):
         state = _step(prepared, state, damping)
         if on_round is not None:
             replaced = on_round(k, state.select("title", "rank"))
             if replaced is not None:
                 state = _with_degree(prepared, replaced)
-        elif (
-            checkpoint_dir is not None
-            and checkpoint_every > 0
-            and (k - first_round + 1) % checkpoint_every == 0
-            and k < last
-        ):
-            path = f"{checkpoint_dir.rstrip('/')}/ranks-{run_id}-round-{k:04d}"
-            state.write.parquet(path)
-            state = spark.read.parquet(path)
+        elif every > 0 and (k - first_round + 1) % every == 0 and k < last:
+            if checkpoint_dir is not None:
+                path = f"{checkpoint_dir.rstrip('/')}/ranks-{run_id}-round-{k:04d}"
+                state.write.parquet(path)
+                state = spark.read.parquet(path)
+            elif prepared.heavy is not None:
+                checkpoint_root(spark)
+                state = state.checkpoint()
     return state.select("title", "rank")
 
 

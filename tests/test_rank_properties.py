@@ -74,3 +74,20 @@ def test_partition_count_does_not_change_ranks(spark):
         results.append({r.title: r.rank for r in iterate_ranks(prepared, init_ranks(prepared.vertices, 10), 5).collect()})
         prepared.release()
     assert results[0] == pytest.approx(results[1], rel=1e-12)
+
+
+def test_heavy_sources_split_off_give_the_same_ranks(spark):
+    rng = random.Random(5)
+    targets = random_graph(rng, 12)
+    # One hub page with many targets, made up for the test.
+    targets["hub"] = [f"p{i % 12}" for i in range(40)] + ["missing"] * 5
+    df = spark.createDataFrame(list(targets.items()), "title string, targets array<string>")
+    plain = prepare_graph(rank_graph_from_targets(df), broadcast_bytes=-1)
+    split = prepare_graph(rank_graph_from_targets(df), broadcast_bytes=-1, heavy_degree=10)
+    assert plain.heavy is None and split.heavy is not None
+    assert {r.src for r in split.heavy.collect()} == {"hub"}
+    a = {r.title: r.rank for r in iterate_ranks(plain, init_ranks(plain.vertices, 13), 5).collect()}
+    b = {r.title: r.rank for r in iterate_ranks(split, init_ranks(split.vertices, 13), 5).collect()}
+    plain.release()
+    split.release()
+    assert a == pytest.approx(b, rel=1e-12)

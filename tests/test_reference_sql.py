@@ -40,6 +40,10 @@ QUERIES = {
 }
 
 
+# Queries whose rows come in rank order (rank descending, then title).
+ORDERED = {"rank_corpus", "rank_merged_corpus", "resume_ranking", "sort_rank_state", "rank_link_graph"}
+
+
 def _norm(v):
     if isinstance(v, float):
         return float(f"{v:.10g}") if math.isfinite(v) else v
@@ -63,5 +67,5 @@ def test_query_matches_reference_sql(spark, duck, data_root, name):
     expected = [tuple(r) for r in duck.execute(sql).fetchall()]
     got = [tuple(r) for r in QUERIES[name](spark, os.path.join(data_root, "sf0.001")).collect()]
     assert Counter(_norm(r) for r in got) == Counter(_norm(r) for r in expected)
-    if sql.rstrip().endswith("ORDER BY rank DESC, title"):
+    if name in ORDERED:
         assert [_norm(r) for r in got] == [_norm(r) for r in expected]
