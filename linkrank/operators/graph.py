@@ -110,7 +110,49 @@ def normalize_targets(link_graph: DataFrame) -> DataFrame:
 # Edge form
 
 
-def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
+# A title counts as heavy when it has more distinct links than this many times
+# the average per partition (and at least HEAVY_MIN_LINKS).
+HEAVY_FACTOR = 4
+HEAVY_MIN_LINKS = 100_000
+# Upper bound, in bytes, of the per-title rows broadcast for heavy titles.
+HEAVY_BROADCAST_BYTES = 64 << 20
+
+
+def _heavy_titles(info: DataFrame, threshold: int) -> DataFrame | None:
+    """Titles with more than ``threshold`` distinct links, as a broadcastable set.
+
+    The rows broadcast for them (title, smallest and largest link, last
+    non-empty item) are bounded by title bytes plus twice the longest link;
+    that bound is measured, and the threshold raised until it fits.
+    """
+    while True:
+        heavy = info.where(F.col("nlinks") > threshold)
+        row = heavy.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.octet_length("title") + 2 * F.col("maxlen") + 64).alias("b"),
+        ).first()
+        if int(row["n"]) == 0:
+            return None
+        if int(row["b"]) <= HEAVY_BROADCAST_BYTES:
+            return heavy.select("title").persist(StorageLevel.MEMORY_AND_DISK)
+        threshold *= 4
+
+
+def _join_per_title(rows: DataFrame, per_title: DataFrame, how: str, heavy: DataFrame | None) -> DataFrame:
+    """``rows JOIN per_title USING (title)`` that keeps heavy titles off one task.
+
+    Rows of heavy titles stay where they are and meet their (few, bounded)
+    per-title rows through a broadcast; the rest is a normal shuffle join.
+    """
+    if heavy is None:
+        return rows.join(per_title, "title", how)
+    hot = F.broadcast(heavy)
+    light = rows.join(hot, "title", "left_anti").join(per_title, "title", how)
+    small = per_title.join(hot, "title", "left_semi")
+    return light.unionByName(rows.join(hot, "title", "left_semi").join(F.broadcast(small), "title", how))
+
+
+def corpus_rank_graph(link_counts_df: DataFrame, heavy_links: int | None = None) -> RankGraph:
     """The edge form of :func:`normalize_targets` computed from link counts.
 
     Per title the targets are the pieces of its sorted links after deleting
@@ -119,15 +161,31 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
     the right, and trailing empty pieces of the whole list are dropped. Those
     end effects are found with two per-title aggregates (min/max link, and the
     last item that still holds a non-empty piece) joined back to the link
-    counts, so only grouped, partially aggregated data moves.
+    counts, so only grouped, partially aggregated data moves. Titles with a
+    huge number of distinct links (more than ``heavy_links``, by default a
+    multiple of the average per partition) join those aggregates through a
+    size-bounded broadcast instead of a shuffle, so no task holds all of
+    one such title.
     """
     lc = links_only(link_counts_df)
-    info = lc.groupBy("title").agg(
-        F.min("link").alias("lmin"),
-        F.max("link").alias("lmax"),
-        F.sum("cnt").alias("k"),
-        F.max(F.col("link").contains("\t").cast("int")).alias("link_tab"),
+    info = (
+        lc.groupBy("title")
+        .agg(
+            F.min("link").alias("lmin"),
+            F.max("link").alias("lmax"),
+            F.sum("cnt").alias("k"),
+            F.max(F.col("link").contains("\t").cast("int")).alias("link_tab"),
+            F.count(F.lit(1)).alias("nlinks"),
+            F.max(F.octet_length("link")).alias("maxlen"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    threshold = heavy_links
+    if threshold is None:
+        parts = int(lc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total = info.agg(F.sum("nlinks").alias("r")).first()["r"] or 0
+        threshold = max(HEAVY_MIN_LINKS, HEAVY_FACTOR * int(total) // parts)
+    heavy = _heavy_titles(info, threshold)
     clean = info.where((F.col("link_tab") == 0) & ~F.col("title").contains("\t")).select(
         "title", "lmin", "lmax", "k"
     )
@@ -144,7 +202,7 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
         F.struct(F.lit(2).alias("ko"), last.alias("mult"), strip_controls_right(text).alias("text")),
     )
     items = (
-        lc.join(clean, "title")
+        _join_per_title(lc, clean, "inner", heavy)
         .select("title", "link", F.explode(item_array).alias("it"))
         .select("title", "link", "it.ko", "it.mult", "it.text")
         .where(F.col("mult") > 0)
@@ -167,11 +225,12 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
         .when(key < F.col("g"), F.array(full))
         .otherwise(F.array(rest, cut))
     )
-    # Items and their per-title aggregate are both partitioned by title, so
-    # the grouping by (src, dst) below needs no further shuffle. The edge
-    # table is read twice (degrees, and the edges themselves), so it is kept.
+    # Without heavy titles, items and their per-title aggregate are both
+    # partitioned by title, so the grouping by (src, dst) below needs no
+    # further shuffle. The edge table is read twice (degrees, and the edges
+    # themselves), so it is kept.
     edges = (
-        items.join(last_full, "title", "left")
+        _join_per_title(items, last_full, "left", heavy)
         .select("title", F.explode(parts).alias("p"))
         .where(F.col("p.mult") > 0)
         .select(F.col("title").alias("src"), F.col("p.mult").alias("mult"), F.explode("p.pieces").alias("dst"))
@@ -187,7 +246,8 @@ def corpus_rank_graph(link_counts_df: DataFrame) -> RankGraph:
         .join(degrees.withColumnRenamed("src", "title"), "title", "left")
         .select("title", F.coalesce("deg", F.lit(0).cast("long")).alias("deg"))
     )
-    return RankGraph(vertices=vertices, edges=edges, held=(edges,))
+    held = (edges, info) if heavy is None else (edges, info, heavy)
+    return RankGraph(vertices=vertices, edges=edges, held=held)
 
 
 def rank_graph_from_targets(targets: DataFrame) -> RankGraph:

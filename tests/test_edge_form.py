@@ -9,6 +9,8 @@ the same out-degrees.
 import random
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from linkrank.operators.corpus import link_counts
@@ -32,9 +34,10 @@ def random_corpus(rng, pages=60):
     return lines
 
 
-def test_edge_form_equals_array_form(spark):
+@pytest.mark.parametrize("heavy_links", [None, 3])
+def test_edge_form_equals_array_form(spark, heavy_links):
     rng = random.Random(7)
-    for _ in range(3):
+    for _ in range(2):
         counts = link_counts(corpus(spark, random_corpus(rng))).cache()
         arrays = normalize_targets(link_graph_from_counts(counts)).collect()
         want_edges = Counter()
@@ -43,7 +46,7 @@ def test_edge_form_equals_array_form(spark):
             want_deg[r.title] = len(r.targets)
             for t in r.targets:
                 want_edges[(r.title, t)] += 1
-        graph = corpus_rank_graph(counts)
+        graph = corpus_rank_graph(counts, heavy_links=heavy_links)
         got_edges = Counter({(r.src, r.dst): r.m for r in graph.edges.collect()})
         got_deg = {r.title: r.deg for r in graph.vertices.collect()}
         graph.release()
