@@ -24,7 +24,6 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -169,19 +168,21 @@ def rerank_stream(
         path = _snapshot_path(spark, output_dir, batch_id)
         if path is None:
             return
-        held = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        if page_count_of(held) == 0:
-            held.unpersist()
-            return
+        # The counts are written once and ranked from the written table: that
+        # cuts the micro-batch lineage, and the ranking then runs as an
+        # ordinary batch job.
         scratch = new_scratch_dir(spark, "rerank")
         try:
-            ranked = rank_link_counts(held, iterations, damping, checkpoint_dir=scratch)
+            batch.write.parquet(f"{scratch}/counts")
+            counts_table = spark.read.parquet(f"{scratch}/counts")
+            if page_count_of(counts_table) == 0:
+                return
+            ranked = rank_link_counts(counts_table, iterations, damping, checkpoint_dir=scratch)
             try:
                 ranking_lines(ranked.sorted()).write.option("lineSep", "\n").text(path)
             finally:
                 ranked.release()
         finally:
-            held.unpersist()
             remove_own_tree(spark, scratch)
 
     writer = (
