@@ -69,3 +69,20 @@ def test_query_matches_reference_sql(spark, duck, data_root, name):
     assert Counter(_norm(r) for r in got) == Counter(_norm(r) for r in expected)
     if name in ORDERED:
         assert [_norm(r) for r in got] == [_norm(r) for r in expected]
+
+
+ODD_QUERIES = ["extract_titles", "build_link_graph", "normalize_targets", "check_corpus", "read_rank_state",
+               "setup_rank_state", "rank_corpus"]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    expected = [tuple(r) for r in con.execute(BY_QUERY[name]).fetchall()]
+    got = [tuple(r) for r in QUERIES[name](spark, folder).collect()]
+    assert Counter(_norm(r) for r in got) == Counter(_norm(r) for r in expected)
