@@ -183,9 +183,11 @@ def corpus_rank_graph(link_counts_df: DataFrame, heavy_links: int | None = None)
     threshold = heavy_links
     if threshold is None:
         parts = int(lc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        total = info.agg(F.sum("nlinks").alias("r")).first()["r"] or 0
-        threshold = max(HEAVY_MIN_LINKS, HEAVY_FACTOR * int(total) // parts)
-    heavy = _heavy_titles(info, threshold)
+        row = info.agg(F.sum("nlinks").alias("r"), F.max("nlinks").alias("top")).first()
+        threshold = max(HEAVY_MIN_LINKS, HEAVY_FACTOR * int(row["r"] or 0) // parts)
+        heavy = _heavy_titles(info, threshold) if int(row["top"] or 0) > threshold else None
+    else:
+        heavy = _heavy_titles(info, threshold)
     clean = info.where((F.col("link_tab") == 0) & ~F.col("title").contains("\t")).select(
         "title", "lmin", "lmax", "k"
     )
