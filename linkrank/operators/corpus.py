@@ -60,6 +60,22 @@ def good_lines(corpus: DataFrame) -> DataFrame:
     return corpus.where((F.length("value") == 0) | has_title_tags("value"))
 
 
+def spread_lines(corpus: DataFrame) -> DataFrame:
+    """Spread the lines over all cores when the scan yields fewer partitions.
+
+    Extraction is CPU-heavy per line. A large corpus scans into far more
+    partitions than there are cores and is left as it is; a few large
+    unsplittable files (one Parquet row group, one gzip file) would otherwise
+    leave most cores idle, so their lines are redistributed round-robin.
+    """
+    if corpus.isStreaming:
+        return corpus
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    if corpus.rdd.getNumPartitions() >= cores:
+        return corpus
+    return corpus.repartition(cores)
+
+
 def link_counts(corpus: DataFrame) -> DataFrame:
     """``(title, link, cnt)``: occurrences of each link per title, plus the page count.
 
@@ -69,7 +85,9 @@ def link_counts(corpus: DataFrame) -> DataFrame:
     the shuffle, so a title or link that repeats across many lines costs at most
     one row per task. The marker group's ``cnt`` is the page count N.
     """
-    lines = drop_empty_lines(corpus).select(title_of("value").alias("title"), "value")
+    lines = spread_lines(drop_empty_lines(corpus.select("value"))).select(
+        title_of("value").alias("title"), "value"
+    )
     marker = F.array(F.struct(_no_title().alias("title"), _no_title().alias("link")))
     links = F.when(F.col("title") == "", F.array().cast("array<string>")).otherwise(links_of("value"))
     pairs = F.concat(
