@@ -91,3 +91,20 @@ def test_heavy_sources_split_off_give_the_same_ranks(spark):
     plain.release()
     split.release()
     assert a == pytest.approx(b, rel=1e-12)
+
+
+def test_single_round_operators_match_exact_fractions(spark):
+    from linkrank.operators.rank import rank_step, sum_inflow
+
+    rng = random.Random(6)
+    targets = random_graph(rng, 9)
+    df = spark.createDataFrame(list(targets.items()), "title string, targets array<string>")
+    graph = rank_graph_from_targets(df)
+    ranks = init_ranks(graph.vertices, 9)
+    want = exact_rounds(targets, Fraction(1, 9), 1, Fraction(85, 100))
+    got = {r.title: r.rank for r in rank_step(graph, ranks).collect()}
+    assert got == pytest.approx({t: float(v) for t, v in want.items()}, rel=1e-12)
+    inflow = {r.title: r.inflow for r in sum_inflow(graph.edges, ranks, graph.vertices).collect()}
+    for title, value in want.items():
+        received = (value - Fraction(15, 100)) / Fraction(85, 100)
+        assert inflow.get(title, 0.0) == pytest.approx(float(received), abs=1e-12)
