@@ -67,3 +67,25 @@ def test_a_small_state_is_broadcast_by_measured_size(spark):
     assert prepared.broadcast_state
     prepared.release()
     counts.unpersist()
+
+
+def test_lines_are_spread_only_when_the_scan_is_narrow(spark):
+    from linkrank.operators.corpus import spread_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = corpus(spark, REPEATS).coalesce(1)
+    assert spread_lines(narrow).rdd.getNumPartitions() == cores
+    wide = corpus(spark, REPEATS * 10).repartition(cores * 2)
+    assert spread_lines(wide).rdd.getNumPartitions() == cores * 2
+
+
+def test_edge_table_reuses_the_title_partitioning(spark):
+    counts = link_counts(corpus(spark, REPEATS + MARKUP)).cache()
+    graph = corpus_rank_graph(counts, heavy_links=10**9)
+    graph.edges.collect()
+    shuffle_keys = [part for name, part in plan_nodes(graph.edges) if name == "Exchange"]
+    # Link counts and the per-title aggregates are shuffled by title; the
+    # grouping into (src, dst) edges adds no shuffle of its own.
+    assert not any(p.startswith("hashpartitioning(src") for p in shuffle_keys)
+    graph.release()
+    counts.unpersist()
