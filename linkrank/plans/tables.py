@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import corpus as corpus_ops
 from linkrank.operators import graph as graph_ops
-from linkrank.operators.corpus import link_counts
+from linkrank.operators.corpus import link_counts, page_count_of
 from linkrank.operators.graph import link_graph_from_counts
 from linkrank.operators.rank import init_ranks as seed_ranks
 from linkrank.plans import jobs
@@ -168,11 +168,13 @@ def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_rank_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The initial state as ``title<TAB>rank###LINKS###targets`` lines."""
     corpus = _wiki_corpus(spark, tables_dir)
-    counts, n, graph = corpus_graph(corpus)
-    targets = graph_ops.normalize_targets(link_graph_from_counts(counts))
-    state = targets.select("title", F.lit(1.0 / n).alias("rank"), "targets") if n else None
-    if state is None:
+    counts = link_counts(corpus).persist()
+    n = page_count_of(counts)
+    if n == 0:
+        counts.unpersist()
         raise ValueError("page count N is 0: the corpus has no non-empty line to rank")
+    targets = graph_ops.normalize_targets(link_graph_from_counts(counts))
+    state = targets.select("title", F.lit(1.0 / n).alias("rank"), "targets")
     out = _out(spark, "state")
     write_lines(rank_state_lines(state), out)
     counts.unpersist()

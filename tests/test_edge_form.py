@@ -11,8 +11,6 @@ from collections import Counter
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from linkrank.operators.corpus import link_counts
 from linkrank.operators.graph import corpus_rank_graph, link_graph_from_counts, normalize_targets
 from tests.conftest import corpus
@@ -59,4 +57,3 @@ def test_link_counts_carry_the_page_count(spark):
     lines = ["<title>A</title>[[B]] [[B]]", "", "<title> </title>[[A]]", "<title>A</title>[[C]]"]
     rows = {(r.title, r.link): r.cnt for r in link_counts(corpus(spark, lines)).collect()}
     assert rows == {(None, None): 3, ("A", "B"): 2, ("A", "C"): 1}
-    assert F is not None

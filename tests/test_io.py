@@ -13,7 +13,6 @@ from linkrank.sources.text import (
     read_lines,
     read_rank_state,
     read_ranking,
-    write_link_graph,
     write_rank_state,
 )
 from tests.test_fixtures import CLOSED, MARKUP, REPEATS

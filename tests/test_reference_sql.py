@@ -86,3 +86,18 @@ def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
     expected = [tuple(r) for r in con.execute(BY_QUERY[name]).fetchall()]
     got = [tuple(r) for r in QUERIES[name](spark, folder).collect()]
     assert Counter(_norm(r) for r in got) == Counter(_norm(r) for r in expected)
+
+
+def test_written_state_reads_back_as_seeded_targets(spark, duck, data_root):
+    from linkrank.sources.text import parse_rank_state
+
+    lines = tables.write_rank_state(spark, os.path.join(data_root, "sf0.001"))
+    got = {r.title: (r.rank, tuple(r.targets)) for r in parse_rank_state(lines).collect()}
+    n = duck.execute(BY_QUERY["count_pages"]).fetchall()[0][0]
+    want = {}
+    for title, targets in duck.execute(BY_QUERY["normalize_targets"]).fetchall():
+        kept = list(targets)
+        while kept and kept[-1] == "":
+            kept.pop()
+        want[title] = (1.0 / n, tuple(kept))
+    assert got == want
