@@ -101,3 +101,12 @@ def test_written_state_reads_back_as_seeded_targets(spark, duck, data_root):
             kept.pop()
         want[title] = (1.0 / n, tuple(kept))
     assert got == want
+
+
+def test_written_ranking_lines_parse_back_in_rank_order(spark, duck, data_root):
+    lines = [r.value for r in tables.write_ranking(spark, os.path.join(data_root, "sf0.001")).collect()]
+    parsed = [(line.rsplit("\t", 1)[0], float(line.rsplit("\t", 1)[1])) for line in lines]
+    expected = duck.execute(BY_QUERY["rank_corpus"]).fetchall()
+    assert [t for t, _ in parsed] == [t for t, _ in expected]
+    for (_, a), (_, b) in zip(parsed, expected):
+        assert a == pytest.approx(b, rel=1e-9)
