@@ -139,3 +139,18 @@ def test_merged_corpus_quarantines_untagged_lines(spark, tmp_dir):
     bad = sorted((r.file, r.line_offset) for r in jobs.quarantine_table(spark, quarantine).collect())
     assert bad == [("u", 9), ("u", 20), ("u", 30)]
     assert {r.title for r in read_ranking(spark, out).collect()} == {"A", "B", "C", "D", "E"}
+
+
+def test_merged_link_graphs_share_titles(spark, tmp_dir):
+    from fractions import Fraction
+
+    from linkrank.plans.merge import merge_link_graphs_job
+    from tests.test_rank_properties import exact_rounds
+
+    first = spark.createDataFrame([("A\t[B]",), ("B\t[A, C]",)], "value string")
+    second = spark.createDataFrame([("A\t[C, Missing]",), ("C\t[A]",)], "value string")
+    merge_link_graphs_job(spark, [first, second], f"{tmp_dir}/out")
+    got = {r.title: r.rank for r in read_ranking(spark, f"{tmp_dir}/out").collect()}
+    targets = {"A": ["B", "C", "Missing"], "B": ["A", "C"], "C": ["A"]}
+    want = exact_rounds(targets, Fraction(1, 3), 10, Fraction(85, 100))
+    assert got == pytest.approx({t: float(v) for t, v in want.items()}, rel=1e-12)
