@@ -290,7 +290,7 @@ def contributions(state: DataFrame) -> DataFrame:
     return state.select(
         F.col("title").alias("src"),
         F.explode("targets").alias("dst"),
-        (F.col("rank") / F.size("targets")).alias("share"),
+        F.when(F.size("targets") > 0, F.col("rank") / F.size("targets")).alias("share"),
     )
 
 

@@ -58,7 +58,7 @@ def sum_inflow(edges: DataFrame, ranks: DataFrame, vertices: DataFrame) -> DataF
     ``edges`` is the edge form ``(src, dst, m)``; ``vertices`` supplies the
     full out-degree ``deg`` of each source.
     """
-    senders = ranks.join(vertices, "title").select(
+    senders = ranks.join(vertices.where(F.col("deg") > 0), "title").select(
         F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
     )
     resolved = edges.join(vertices.select(F.col("title").alias("dst")), "dst", "left_semi")
@@ -213,9 +213,9 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
     unit = state.where(F.col("deg") > 0).select(
         F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
     )
-    # A state of measured small size is broadcast. Otherwise shuffle-hash
-    # hints keep both joins on the existing hash partitioning, so neither the
-    # edges nor the state move and no side is sorted.
+    # A state of measured small size is broadcast to the edges. Otherwise a
+    # shuffle-hash hint keeps the join on the existing hash partitioning, so
+    # neither the edges nor the state move and no side is sorted.
     small = prepared.broadcast_state
     shares = prepared.edges.join(F.broadcast(unit) if small else unit.hint("shuffle_hash"), "src").select(
         "dst", (F.col("m") * F.col("unit")).alias("share")
@@ -228,7 +228,9 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
             )
         )
     inflow = shares.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
-    return prepared.vertices.join(F.broadcast(inflow) if small else inflow.hint("shuffle_hash"), "title", "left").select(
+    # The inflow comes out of its aggregation hash-partitioned by target, like
+    # the vertex table by title, so this join needs no exchange either way.
+    return prepared.vertices.join(inflow.hint("shuffle_hash"), "title", "left").select(
         "title", "deg", damp("inflow", damping).alias("rank")
     )
 
