@@ -1,10 +1,10 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word 5-grams.
 
 The overlaps of all documents are the product of the document by n-gram incidence matrix
-with its transpose. It is taken in blocks, on few columns: a pair that is similar
-enough must meet in the columns that are rarest for both. Pairs whose sizes alone rule
-the similarity out are discarded; the others get their whole overlap counted. Documents
-with equal sets are one row of the matrix, and pairs inside a component that is already
+with its transpose. It is taken in blocks, first on few columns: a pair that is similar
+enough must share a number of the columns that are rarest for both. Pairs that share
+fewer, or whose sizes alone rule the similarity out, are discarded; the others get their
+whole overlap counted. Documents with equal sets are one row of the matrix, and pairs inside a component that is already
 linked are not formed, so large groups of copies cost little.
 """
 
@@ -25,6 +25,8 @@ from linkrank.llm.shared import WHITE_SPACE, rows_of, saved, text_key
 WORDS = 5
 #: Two documents are linked when 100 * overlap >= PERCENT * union.
 PERCENT = 80
+#: Similar documents share this percentage of a document's columns, and one more, among the rarest of both.
+SHARED_PERCENT = 5
 #: Columns are counted in a table of 2 ** BUCKET_BITS buckets, whatever the size of the corpus.
 BUCKET_BITS = 18
 IS_SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE, np.uint8))
@@ -82,12 +84,18 @@ def column_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def fewest_shared(size):
+    """How many of its rarest columns a set shares with any similar one."""
+    return 1 + size * SHARED_PERCENT // 100
+
+
 def set_columns(docs: DataFrame, counts: np.ndarray) -> Callable[[Column], Column]:
     """A column function: text to the size and hash of its set, and the set's rarest columns.
 
     With the columns of every set in one order, two sets of the wanted similarity share at
-    least one of their first ``size - ceil(size * PERCENT / 100) + 1``. Any order is right;
-    the rarest first keeps lines that many documents share out of the way.
+    least k of their first ``size - ceil(size * PERCENT / 100) + k``, for k as in
+    ``fewest_shared``. Any order is right; the rarest first keeps lines that many documents
+    share out of the way.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     schema = StructType().add("size", IntegerType()).add("hash", LongType()).add("columns", ArrayType(LongType()))
@@ -98,7 +106,7 @@ def set_columns(docs: DataFrame, counts: np.ndarray) -> Callable[[Column], Colum
         for t in text:
             grams = shingles(t)
             size = len(grams)
-            first = size + (-size * PERCENT // 100) + 1 if size else 0
+            first = size + (-size * PERCENT // 100) + fewest_shared(size) if size else 0
             order = np.lexsort((grams, shared.value[_bucket(grams)]))
             whole = mixed(np.add.reduce(mixed(grams + np.uint64(size)), keepdims=True)).view(np.int64)[0]
             rows.append((size, whole, grams[order[:first]].view(np.int64)))
@@ -107,51 +115,64 @@ def set_columns(docs: DataFrame, counts: np.ndarray) -> Callable[[Column], Colum
     return columns
 
 
-def _sizes_allow(a: str, b: str) -> Column:
-    """No overlap can make up for too different sizes."""
-    small, large = F.least(F.col(f"{a}.size"), F.col(f"{b}.size")), F.greatest(F.col(f"{a}.size"), F.col(f"{b}.size"))
-    return 100 * small >= PERCENT * large
+def shared_columns(sets: DataFrame) -> DataFrame:
+    """(column, node, size) of the columns that meet in several sets, for sets that share enough of them."""
+    cells = sets.select("node", "size", F.explode("columns").alias("column"))
+    often = cells.groupBy(F.col("column").alias("of")).count().where("count > 1").select("of")
+    met = saved(cells.join(often, F.col("column") == F.col("of")).drop("of").distinct(), "shared-columns")
+    joint = met.groupBy(F.col("column").alias("of")).agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
+    met = met.join(joint.select("of"), F.col("column") == F.col("of"), "left_semi")
+    busy = met.groupBy(F.col("node").alias("busy")).agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    busy = busy.where(F.col("n") >= 1 + F.floor(F.col("size") * SHARED_PERCENT / 100)).select("busy")
+    return saved(met.join(busy, F.col("node") == F.col("busy"), "left_semi"), "busy-columns")
 
 
-def count_overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, by their whole overlap."""
+def similar_pairs(meetings: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough.
+
+    ``meetings`` has (a, b, size_a, size_b) once for every column shared. Their number is
+    the overlap on the rare columns; pairs that pass its bound get the whole one.
+    """
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    counted = meetings.where(100 * small >= PERCENT * large).groupBy("a", "b", "size_a", "size_b").count()
+    pairs = counted.where(F.col("count") >= 1 + F.floor(small * SHARED_PERCENT / 100)).drop("count")
     left = members.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
     right = members.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
-    overlap = overlaps("members_a", "members_b")
-    union = F.col("a.size") + F.col("b.size") - F.col("overlap")
-    counted = pairs.join(left, "a").join(right, "b").select("a", "b", overlap.alias("overlap"))
-    return counted.where(100 * F.col("overlap") >= PERCENT * union).select("a", "b")
+    overlap = pairs.join(left, "a").join(right, "b").withColumn("overlap", overlaps("members_a", "members_b"))
+    union = F.col("size_a") + F.col("size_b") - F.col("overlap")
+    return overlap.where(100 * F.col("overlap") >= PERCENT * union).select("a", "b")
 
 
 def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of the distinct sets: (node, root), for linked sets only.
 
-    ``sets`` has (doc_id, text_key, node, columns), where a node is a set's size and hash.
+    ``sets`` has (doc_id, text_key, node, size, columns), where a node is a set's hash.
     """
-    cells = sets.select("node", F.explode("columns").alias("column"))
-    ends = cells.groupBy(F.col("column").alias("of")).agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    met = saved(
-        cells.join(ends.where("low != high"), F.col("column") == F.col("of")).select("column", "node", "low", "high").distinct(),
-        "shared-columns",
-    )
+    met = shared_columns(sets)
     busy = met.select("node").distinct()
     chosen = sets.join(busy, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("d"))
     texts = rows_of(docs.select("doc_id", "text"), chosen.select("d.doc_id", "d.text_key", "node"), "node")
     members = saved(texts.select("node", whole_sets("text").alias("members")), "set-members")
 
-    # First each set against the two ends of its columns: enough to join up most copies.
-    to_ends = met.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    first = count_overlaps(to_ends.where("a != b").where(_sizes_allow("a", "b")).distinct(), members)
-    roots = connected_components(first)
-
-    # Then all pairs that share a column but are not joined up yet.
-    placed = met.select("column", "node").join(roots, "node", "left")
-    placed = placed.select("column", "node", F.coalesce("root", "node").alias("root"))
-    mixed_columns = placed.groupBy("column").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    placed = saved(placed.join(mixed_columns.select("column"), "column"), "open-columns")
-    one, other = (placed.select("column", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    pairs = one.join(other, "column").where("root_a < root_b").where(_sizes_allow("a", "b")).select("a", "b").distinct()
-    rest = count_overlaps(pairs, members)
+    # First each set against the least and greatest node of its columns: enough to join up most copies.
+    end = F.struct("node", "size")
+    ends = met.groupBy(F.col("column").alias("of")).agg(F.min(end).alias("low"), F.max(end).alias("high"))
+    to_ends = met.join(ends, F.col("column") == F.col("of")).withColumn("end", F.explode(F.array("low", "high")))
+    to_ends = to_ends.select(
+        F.col("node").alias("a"), F.col("end.node").alias("b"), F.col("size").alias("size_a"), F.col("end.size").alias("size_b")
+    )
+    roots = connected_components(similar_pairs(to_ends.where("a != b"), members))
+
+    # Then all pairs that share columns but are not joined up yet.
+    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    still_open = placed.groupBy(F.col("column").alias("of")).agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    placed = placed.join(still_open.where("x != y").select("of"), F.col("column") == F.col("of"), "left_semi")
+    placed = saved(placed, "open-columns")
+    one, other = (
+        placed.select("column", F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("root").alias(f"root_{n}"))
+        for n in "ab"
+    )
+    rest = similar_pairs(one.join(other, "column").where("root_a < root_b"), members)
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
 
@@ -165,17 +186,17 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     """
     columns = set_columns(docs, column_counts(docs))
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), columns(F.col("text")).alias("s"))
-    sets = saved(keyed.select("doc_id", "text_key", F.struct("s.size", "s.hash").alias("node"), "s.columns"), "sets")
-    roots = link_sets(docs, sets.where("node.size > 0"))
+    sets = saved(keyed.select("doc_id", "text_key", F.col("s.hash").alias("node"), "s.size", "s.columns"), "sets")
+    roots = link_sets(docs, sets.where("size > 0"))
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    alone = F.when(F.col("node.size") == 0, row)  # keeps empty texts apart
+    alone = F.when(F.col("size") == 0, row)  # keeps empty texts apart
     placed = sets.drop("columns").join(roots, "node", "left")
-    placed = placed.select("doc_id", "text_key", "node", F.struct(F.coalesce("root", "node"), alone).alias("group"))
+    placed = placed.select("doc_id", "text_key", "size", F.struct(F.coalesce("root", "node"), alone).alias("group"))
     firsts = placed.groupBy(F.col("group").alias("of")).agg(F.min(row).alias("first"))
     return placed.join(firsts, F.col("group").eqNullSafe(F.col("of"))).select(
         "doc_id",
         "text_key",
-        F.col("node.size").cast("long").alias("n_shingles"),
+        F.col("size").cast("long").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
         "first",
     )
