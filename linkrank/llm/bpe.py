@@ -68,6 +68,19 @@ class RankQueue:
         return rank, np.concatenate(self.buckets.pop(rank))
 
 
+class Numbered(dict):
+    """Numbers pieces in the order in which they are first asked for; ``met`` lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.met: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.met.append(piece)
+        self[piece] = number = len(self)
+        return number
+
+
 class Vocabulary:
     """Tokens by rank, and which neighbours merge into which token."""
 
@@ -138,26 +151,23 @@ class Vocabulary:
                 queue.push(new[found], touched[found])
         return ids[:n][alive], np.add.reduceat(alive, starts[:-1])
 
-    def remember(self, pieces: set[str]) -> None:
-        """Encode the pieces that are not known yet."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        missing = list(pieces - self.known.keys())
-        raw = [p.encode() for p in missing]
-        whole = [self.ranks.get(r, -1) for r in raw]  # a piece that is a token needs no merging
-        known = [p for p, w in zip(missing, whole, strict=True) if w >= 0]
-        merged = [p for p, w in zip(missing, whole, strict=True) if w < 0]
-        ids, counts = [np.array([w for w in whole if w >= 0], np.int32)], [np.ones(len(known), np.int64)]
+    def remember(self) -> None:
+        """Encode the pieces that were met for the first time."""
+        raw = [p.encode() for p in self.known.met]
+        whole = np.array([self.ranks.get(r, -1) for r in raw], np.int32)  # a piece that is a token needs no merging
+        merged = [r for r, w in zip(raw, whole.tolist(), strict=True) if w < 0]
+        counts = np.ones(len(raw), np.int64)
+        ids = whole
         if merged:
-            more, many = self.encode_pieces([r for r, w in zip(raw, whole, strict=True) if w < 0])
-            ids.append(more)
-            counts.append(many)
-        self.known.update(zip(known + merged, range(len(self.known), len(self.known) + len(missing)), strict=True))
-        self.ids = np.concatenate([self.ids, *ids])
-        self.counts = np.concatenate([self.counts, *counts])
+            more, counts[whole < 0] = self.encode_pieces(merged)
+            ids = np.repeat(whole, counts)
+            ids[ids < 0] = more
+        self.known.met.clear()
+        self.ids = np.concatenate([self.ids, ids])
+        self.counts = np.concatenate([self.counts, counts])
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbered()
         self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -176,9 +186,11 @@ class Vocabulary:
 
     def encode_split(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Token ids of texts that are split into pieces."""
-        self.remember(set(chain.from_iterable(texts)))
+        if len(self.known) > REMEMBERED:
+            self.forget()
         n_pieces = np.array([len(t) for t in texts])
         pieces = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, n_pieces.sum())
+        self.remember()
         counts = self.counts[pieces]
         ends = np.cumsum(counts)
         first = (np.cumsum(self.counts) - self.counts)[pieces]

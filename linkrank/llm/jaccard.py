@@ -20,13 +20,16 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.rolling import mixed, running_sums, stretch_hashes
-from linkrank.llm.shared import WHITE_SPACE, rows_of, saved, text_key
+from linkrank.llm.shared import WHITE_SPACE, rows_of, saved, saved_at, text_key
+from linkrank.sources.fs import remove_own_tree
 
 WORDS = 5
 #: Two documents are linked when 100 * overlap >= PERCENT * union.
 PERCENT = 80
 #: Similar documents share this percentage of a document's columns, and one more, among the rarest of both.
 SHARED_PERCENT = 5
+#: Members of each column that all its other members are compared with first.
+CENTRES = 6
 #: Columns are counted in a table of 2 ** BUCKET_BITS buckets, whatever the size of the corpus.
 BUCKET_BITS = 18
 IS_SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE, np.uint8))
@@ -119,12 +122,14 @@ def shared_columns(sets: DataFrame) -> DataFrame:
     """(column, node, size) of the columns that meet in several sets, for sets that share enough of them."""
     cells = sets.select("node", "size", F.explode("columns").alias("column"))
     often = cells.groupBy(F.col("column").alias("of")).count().where("count > 1").select("of")
-    met = saved(cells.join(often, F.col("column") == F.col("of")).drop("of").distinct(), "shared-columns")
+    met, path = saved_at(cells.join(often, F.col("column") == F.col("of")).drop("of").distinct(), "shared-columns")
     joint = met.groupBy(F.col("column").alias("of")).agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
     met = met.join(joint.select("of"), F.col("column") == F.col("of"), "left_semi")
     busy = met.groupBy(F.col("node").alias("busy")).agg(F.count("*").alias("n"), F.first("size").alias("size"))
     busy = busy.where(F.col("n") >= 1 + F.floor(F.col("size") * SHARED_PERCENT / 100)).select("busy")
-    return saved(met.join(busy, F.col("node") == F.col("busy"), "left_semi"), "busy-columns")
+    kept = saved(met.join(busy, F.col("node") == F.col("busy"), "left_semi"), "busy-columns")
+    remove_own_tree(met.sparkSession, path)
+    return kept
 
 
 def similar_pairs(meetings: DataFrame, members: DataFrame) -> DataFrame:
@@ -154,14 +159,14 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = rows_of(docs.select("doc_id", "text"), chosen.select("d.doc_id", "d.text_key", "node"), "node")
     members = saved(texts.select("node", whole_sets("text").alias("members")), "set-members")
 
-    # First each set against the least and greatest node of its columns: enough to join up most copies.
-    end = F.struct("node", "size")
-    ends = met.groupBy(F.col("column").alias("of")).agg(F.min(end).alias("low"), F.max(end).alias("high"))
-    to_ends = met.join(ends, F.col("column") == F.col("of")).withColumn("end", F.explode(F.array("low", "high")))
-    to_ends = to_ends.select(
-        F.col("node").alias("a"), F.col("end.node").alias("b"), F.col("size").alias("size_a"), F.col("end.size").alias("size_b")
+    # First each set against a few random members of its columns: enough to join up most copies.
+    centres = [F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k))) for k in range(CENTRES)]
+    found = met.groupBy(F.col("column").alias("of")).agg(F.array_distinct(F.array(*centres)).alias("centres"))
+    to_centres = met.join(found, F.col("column") == F.col("of")).withColumn("centre", F.explode("centres"))
+    to_centres = to_centres.select(
+        F.col("node").alias("a"), F.col("centre.node").alias("b"), F.col("size").alias("size_a"), F.col("centre.size").alias("size_b")
     )
-    roots = connected_components(similar_pairs(to_ends.where("a != b"), members))
+    roots = connected_components(similar_pairs(to_centres.where("a != b"), members))
 
     # Then all pairs that share columns but are not joined up yet.
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

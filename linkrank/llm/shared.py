@@ -9,6 +9,7 @@ from linkrank.sources.fs import new_scratch_dir
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+ROWS_PER_BATCH = 1000
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -30,6 +31,8 @@ def saved_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Python workers of the session get few rows at a time, since rows hold whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
