@@ -71,12 +71,20 @@ class Voters:
         return np.concatenate(out) if out else np.empty(0)
 
 
+def leading_axes(terms: np.ndarray, dimensions: int) -> np.ndarray:
+    """The first right singular vectors, by repeated products from a random start."""
+    axes = np.random.default_rng(0).standard_normal((terms.shape[1], 2 * dimensions)).astype(np.float32)
+    for _ in range(12):
+        axes, _ = np.linalg.qr(terms.T @ (terms @ axes))
+    _, _, turn = np.linalg.svd(terms @ axes, full_matrices=False)
+    return (axes @ turn.T)[:, :dimensions]
+
+
 def fit_voters(texts: list[str | None], labels: np.ndarray, dimensions: int, neighbours: int) -> Voters:
-    terms = term_vectors(texts)
-    _, vectors = np.linalg.eigh(terms.T @ terms)  # the right singular vectors, least important first
-    axes = vectors[:, ::-1][:, :dimensions].astype(np.float32)
+    axes = leading_axes(term_vectors(texts), dimensions)
     voters = Voters(axes, np.empty(0), labels.astype(np.float32), min(neighbours, len(texts)))
-    return Voters(axes, voters.latent(texts), voters.labels, voters.neighbours)
+    blocks = [voters.latent(texts[i : i + BLOCK]) for i in range(0, len(texts), BLOCK)]
+    return Voters(axes, np.concatenate(blocks), voters.labels, voters.neighbours)
 
 
 def held_out(doc_id: Column) -> Column:
