@@ -42,8 +42,10 @@ def extract_titles(corpus: DataFrame) -> DataFrame:
 
 def extract_links(corpus: DataFrame) -> DataFrame:
     """``(title, link)``: one row per link occurrence of every titled line."""
-    titled = extract_titles(corpus)
-    return titled.select("title", F.explode(links_of("value")).alias("link"))
+    lines = drop_empty_lines(corpus).select(title_of("value").alias("title"), "value")
+    # A filter on the title would have its patterns run twice; no links do the same.
+    links = F.when(F.col("title") == "", F.array().cast("array<string>")).otherwise(links_of("value"))
+    return lines.select("title", F.explode(links).alias("link"))
 
 
 def bad_lines(corpus: DataFrame) -> DataFrame:

@@ -317,7 +317,7 @@ def setup_rank_state(graph_lines: DataFrame, page_count: int) -> DataFrame:
         raise ValueError(f"page count must be at least 1, got {page_count}")
     v = F.col("value")
     tabs = F.size(F.split(v, "\t", -1)) - 1
-    rest = F.substring(v, F.instr(v, "\t") + 1, 1 << 30)
+    rest = F.substring(v, F.instr(v, "\t") + 1, F.length(v))
     cleaned = F.translate(strip_controls(F.translate(rest, "[]", "")), " ", "")
     return graph_lines.select(
         F.when(tabs > 0, F.substring_index(v, "\t", 1))

@@ -9,7 +9,9 @@ share is lost; nothing is redistributed, and the seed is ``1 / N``. With no
 inflow a vertex gets exactly ``1 - d`` (``0.15000000000000002`` for 0.85).
 
 Layout of the loop: the static edges are hash-partitioned by source and the
-vertex table by title, with the same partition count, and both are persisted.
+vertex table by title, with the same partition count, and both are persisted
+in that order. The count follows the measured size of the graph. Where it exceeds
+the session's shuffle partitions, the summed inflow moves once more.
 Each round's state ``(title, deg, rank)`` comes out of ``vertices LEFT JOIN
 inflow`` and so keeps the vertex partitioning; the next round joins it to the
 edges without moving either side. The only shuffle per round is the grouped
@@ -86,8 +88,14 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DEFAULT_DAMPI
     return graph.vertices.join(inflow, "title", "left").select("title", damp("inflow", damping).alias("rank"))
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Edge bytes that one partition of the round loop should hold at most.
+PARTITION_BYTES = 64 << 20
+
+
+def _partitions(spark: SparkSession, vertices: int, title_bytes: int, targets: int) -> int:
+    """Partitions of the round loop: the session's number, or more if the edges need it."""
+    edge_bytes = targets * (2 * title_bytes // max(vertices, 1) + 32)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-edge_bytes // PARTITION_BYTES))
 
 
 @dataclass
@@ -153,6 +161,11 @@ def _heavy_sources(
         threshold *= 4
 
 
+def _laid_out(df: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Partitioned and sorted by the keys once, so that merge joins can stream and spill."""
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def prepare_graph(
     graph: RankGraph,
     partitions: int | None = None,
@@ -174,11 +187,11 @@ def prepare_graph(
     sources' per-round shares, whose size is measured and bounded.
     """
     spark = graph.vertices.sparkSession
-    parts = partitions or _partitions(spark)
-    vertices = graph.vertices.repartition(parts, "title").persist(StorageLevel.MEMORY_AND_DISK)
-    stats = vertices.agg(
+    stats = graph.vertices.agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("title")).alias("b"), F.sum("deg").alias("e")
     ).first()
+    parts = partitions or _partitions(spark, int(stats["n"]), int(stats["b"] or 0), int(stats["e"] or 0))
+    vertices = _laid_out(graph.vertices, parts, "title")
     state_bytes = int(stats["b"] or 0) + 32 * int(stats["n"])
     limit = _broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
     small = 0 <= state_bytes <= limit
@@ -190,10 +203,10 @@ def prepare_graph(
             threshold = max(HEAVY_MIN_DEGREE, HEAVY_FACTOR * int(stats["e"] or 0) // parts)
         heavy, _ = _heavy_sources(vertices, threshold, max(limit, 1 << 20))
     if heavy is None:
-        edges = resolved.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        edges = _laid_out(resolved, parts, "src")
         return PreparedGraph(vertices=vertices, edges=edges, source=graph, broadcast_state=small)
     light = resolved.join(F.broadcast(heavy), "src", "left_anti")
-    edges = light.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = _laid_out(light, parts, "src")
     heavy_edges = (
         resolved.join(F.broadcast(heavy), "src", "left_semi")
         .repartition(parts, "src", "dst")
@@ -213,11 +226,10 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
     unit = state.where(F.col("deg") > 0).select(
         F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
     )
-    # A state of measured small size is broadcast to the edges. Otherwise a
-    # shuffle-hash hint keeps the join on the existing hash partitioning, so
-    # neither the edges nor the state move and no side is sorted.
+    # A state of measured small size is broadcast to the edges. Otherwise both
+    # sides are merged in the partitioning and order that they already have.
     small = prepared.broadcast_state
-    shares = prepared.edges.join(F.broadcast(unit) if small else unit.hint("shuffle_hash"), "src").select(
+    shares = prepared.edges.join(F.broadcast(unit) if small else unit.hint("merge"), "src").select(
         "dst", (F.col("m") * F.col("unit")).alias("share")
     )
     if prepared.heavy is not None:
@@ -230,7 +242,7 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
     inflow = shares.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
     # The inflow comes out of its aggregation hash-partitioned by target, like
     # the vertex table by title, so this join needs no exchange either way.
-    return prepared.vertices.join(inflow.hint("shuffle_hash"), "title", "left").select(
+    return prepared.vertices.join(inflow.hint("merge"), "title", "left").select(
         "title", "deg", damp("inflow", damping).alias("rank")
     )
 

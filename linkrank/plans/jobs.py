@@ -106,7 +106,11 @@ def rank_round_job(spark: SparkSession, state: State, output_path: str, damping:
     """
     validate_parameters(1, damping)
     refuse_existing(spark, output_path)
-    write_rank_state(next_state(_state(spark, state), damping), output_path)
+    rows = _state(spark, state).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_rank_state(next_state(rows, damping), output_path)
+    finally:
+        rows.unpersist()
 
 
 def sort_rank_state_job(spark: SparkSession, state: State, output_path: str) -> None:
@@ -181,7 +185,8 @@ def rank_merged_corpus_job(
     Each corpus has ``value`` plus ``file`` and ``line_offset`` columns that
     identify a line; the lines without title tags are written, with those
     columns, as Parquet to ``quarantine_path``. They are neither counted in N
-    nor ranked.
+    nor ranked. If ranking fails, the quarantine of this run goes again, so that the
+    job can be rerun with the same paths.
     """
     validate_parameters(iterations, damping)
     refuse_existing(spark, output_path)
@@ -190,8 +195,15 @@ def rank_merged_corpus_job(
     merged = corpora[0].select(cols)
     for other in corpora[1:]:
         merged = merged.unionByName(other.select(cols))
+    good = good_lines(merged).select("value")
+    if good.where("value != ''").isEmpty():
+        raise ValueError("page count N is 0: no corpus has a line to rank")
     bad_lines(merged).write.mode("errorifexists").parquet(quarantine_path)
-    rank_corpus_job(spark, good_lines(merged).select("value"), output_path, iterations, damping)
+    try:
+        rank_corpus_job(spark, good, output_path, iterations, damping)
+    except Exception:
+        remove_own_tree(spark, quarantine_path)
+        raise
 
 
 def quarantine_table(spark: SparkSession, quarantine_path: str) -> DataFrame:

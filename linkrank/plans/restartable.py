@@ -5,7 +5,7 @@ its ``_SUCCESS`` marker, i.e. after the write job committed):
 
 * ``graph-<id>/vertices``  ``(title, deg)``
 * ``graph-<id>/edges``     ``(src, dst, m)`` -- the targets in edge form
-* ``graph-<id>/meta``      ``(n, iterations, damping)``, written last
+* ``graph-<id>/meta``      ``(n, iterations, damping, corpus)``, written last
 * ``round-<k>-<id>``       ``(title, rank)`` after round ``k``
 
 The state of round k is the graph plus ``round-k``: per vertex its title,
@@ -22,6 +22,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.operators.corpus import link_counts, page_count_of
 from linkrank.operators.graph import RankGraph, corpus_rank_graph
@@ -63,8 +64,17 @@ def last_complete_round(spark: SparkSession, state_dir: str) -> tuple[int, str |
     return best
 
 
-def _save_graph(spark: SparkSession, corpus: DataFrame, state_dir: str, iterations: int, damping: float) -> str:
+def _identity(corpus: DataFrame) -> str:
+    """Number and hash of the lines, whatever their order."""
+    line = F.xxhash64("value").cast("decimal(38,0)")
+    return "{}/{}".format(*corpus.agg(F.count(F.lit(1)), F.coalesce(F.sum(line), F.lit(0))).first())
+
+
+def _save_graph(
+    spark: SparkSession, corpus: DataFrame, state_dir: str, iterations: int, damping: float, identity: str
+) -> str:
     counts = link_counts(corpus).persist()
+    graph = None
     try:
         n = page_count_of(counts)
         if n == 0:
@@ -73,11 +83,13 @@ def _save_graph(spark: SparkSession, corpus: DataFrame, state_dir: str, iteratio
         path = f"{state_dir}/graph-{uuid.uuid4().hex}"
         graph.vertices.write.parquet(f"{path}/vertices")
         graph.edges.write.parquet(f"{path}/edges")
-        spark.createDataFrame([(n, iterations, damping)], "n bigint, iterations int, damping double").write.parquet(
-            f"{path}/meta"
-        )
+        spark.createDataFrame(
+            [(n, iterations, damping, identity)], "n bigint, iterations int, damping double, corpus string"
+        ).write.parquet(f"{path}/meta")
         return path
     finally:
+        if graph is not None:
+            graph.release()
         counts.unpersist()
 
 
@@ -93,21 +105,26 @@ def rank_corpus_restartable_job(
     """Rank with a saved state per round; returns True once the ranking is written.
 
     ``state_dir`` keeps the state between runs. Calling the job again with the
-    same ``state_dir`` after a stop continues from the last complete round.
+    same ``state_dir`` after a stop continues from the last complete round; a
+    corpus with other lines is refused.
     ``max_rounds_this_run`` ends this run early (state saved, no output),
     e.g. to fit a time slot; the next call carries on.
     """
     validate_parameters(iterations, damping)
     refuse_existing(spark, output_path)
+    lines = _corpus(spark, corpus)
+    identity = _identity(lines)
     graph_path = _saved_graph(spark, state_dir)
     if graph_path is None:
-        graph_path = _save_graph(spark, _corpus(spark, corpus), state_dir, iterations, damping)
+        graph_path = _save_graph(spark, lines, state_dir, iterations, damping, identity)
     meta = spark.read.parquet(f"{graph_path}/meta").first()
     if meta["iterations"] != iterations or meta["damping"] != damping:
         raise ValueError(
             f"state folder {state_dir} belongs to a run with iterations={meta['iterations']}, "
             f"damping={meta['damping']}"
         )
+    if meta["corpus"] != identity:
+        raise ValueError(f"state folder {state_dir} belongs to a corpus with other lines")
     graph = RankGraph(
         vertices=spark.read.parquet(f"{graph_path}/vertices"),
         edges=spark.read.parquet(f"{graph_path}/edges"),

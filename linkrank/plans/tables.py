@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import corpus as corpus_ops
 from linkrank.operators import graph as graph_ops
-from linkrank.operators.corpus import link_counts, page_count_of
+from linkrank.functions import cut_title
+from linkrank.operators.corpus import link_counts, links_only, page_count_of
 from linkrank.operators.graph import link_graph_from_counts
 from linkrank.operators.rank import init_ranks as seed_ranks
 from linkrank.plans import jobs
 from linkrank.plans.merge import merge_link_graphs_job
-from linkrank.plans.pipeline import corpus_graph, rank_corpus
+from linkrank.plans.pipeline import rank_corpus
 from linkrank.plans.restartable import rank_corpus_restartable_job
 from linkrank.sources.fs import new_scratch_dir
 from linkrank.sources import text as text_io
@@ -101,9 +102,15 @@ def normalize_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def init_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vertex at ``1 / N``: ``(title, rank)``."""
-    counts, n, graph = corpus_graph(_wiki_corpus(spark, tables_dir))
-    return seed_ranks(graph.vertices, n)
+    """Every vertex at ``1 / N``, written and read back: ``(title, rank)``."""
+    counts = link_counts(_wiki_corpus(spark, tables_dir)).persist()
+    try:
+        titles = links_only(counts).select(cut_title("title").alias("title")).distinct()
+        out = _out(spark, "seeds")
+        seed_ranks(titles, page_count_of(counts)).write.parquet(out)
+        return spark.read.parquet(out)
+    finally:
+        counts.unpersist()
 
 
 def iterate_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,14 +220,17 @@ def rank_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_link_graphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank the saved graphs (one per folder of part files) merged by title."""
-    lines = _graph_file_list(spark, tables_dir)
-    folders = [r["g"] for r in lines.select(F.regexp_extract("file", r"\A(.*)/[^/]*\z", 1).alias("g")).distinct().collect()]
-    graphs = [
-        lines.where(F.regexp_extract("file", r"\A(.*)/[^/]*\z", 1) == g).select("value") for g in sorted(folders)
-    ]
+    """Rank all saved graph lines, those of equal titles merged."""
+    out = _out(spark, "ranking")
+    merge_link_graphs_job(spark, [_graph_file_list(spark, tables_dir)], out)
+    return read_ranking(spark, out)
+
+
+def rank_corpus_with_saved_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the corpus's link graph and the saved one together, pages with equal titles merged."""
+    own = text_io.link_graph_lines(build_link_graph(spark, tables_dir))
     out = _out(spark, "ranking")
-    merge_link_graphs_job(spark, graphs, out)
+    merge_link_graphs_job(spark, [own, _graph_file_list(spark, tables_dir)], out)
     return read_ranking(spark, out)
 
 
@@ -258,8 +268,9 @@ def unresolved_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sum_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of shares over resolved edges per receiving vertex: ``(title, inflow)``."""
     state = _state(spark, tables_dir)
-    resolved = graph_ops.resolve_targets(graph_ops.contributions(state), state)
-    return resolved.groupBy(F.col("dst").alias("title")).agg(F.sum("share").alias("inflow"))
+    # Summed before the join, a hub's links reach its partition as one row per task.
+    sums = graph_ops.contributions(state).groupBy(F.col("dst").alias("title")).agg(F.sum("share").alias("inflow"))
+    return sums.join(state.select("title"), "title", "left_semi")
 
 
 def rank_round(spark: SparkSession, tables_dir: str) -> DataFrame:

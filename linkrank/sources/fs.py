@@ -32,6 +32,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def without_partition_folders(spark: SparkSession, entry: str) -> list[str]:
+    """``entry`` (a file, folder or glob), with ``key=value`` subfolders listed one by one.
+
+    Spark takes such folders below an input path for partition columns. As input paths of
+    their own they are plain folders.
+    """
+
+    def found(pattern: str) -> list:
+        fs, hpath = _fs_and_path(spark, pattern)
+        return list(fs.globStatus(hpath) or [])
+
+    keyed = [s for s in found(f"{entry.rstrip('/')}/*=*") if s.isDirectory()]
+    if not keyed:
+        return [entry]
+    beside = [s for s in [*found(entry), *found(f"{entry.rstrip('/')}/[!._]*")] if s.isFile()]
+    below = [p for s in keyed for p in without_partition_folders(spark, s.getPath().toString())]
+    return [s.getPath().toString() for s in beside] + below
+
+
 def remove_own_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder that this library created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

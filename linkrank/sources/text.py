@@ -12,8 +12,7 @@ Every writer refuses an output path that already exists.
 
 from __future__ import annotations
 
-from collections import Counter
-from functools import reduce
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,34 +24,30 @@ from linkrank.functions import (
     split_drop_trailing,
     state_line,
 )
+from linkrank.sources.fs import without_partition_folders
 
 
 def _entries(paths: str | list[str] | tuple[str, ...]) -> list[str]:
     if isinstance(paths, str):
-        return [p for p in paths.split(",") if p]
+        return [p for p in re.split(r",(?![^{]*\})", paths) if p]
     return [p for p in paths if p]
 
 
 def read_lines(spark: SparkSession, paths: str | list[str] | tuple[str, ...]) -> DataFrame:
     """Lines of text files as ``value``: files, folders and globs, as a union.
 
-    ``paths`` is a list, or one string of comma-separated entries. Compressed
+    ``paths`` is a list, or one string of entries separated by commas; a comma
+    within braces, as in ``{a,b}.txt``, belongs to its glob. Compressed
     files are decoded by extension (``.gz``, ``.bz2``, ...). Only ``\\n`` ends a
-    line, so ``\\r``, U+0085 and U+2028 stay inside values. Each entry is read on
-    its own and the results are concatenated with repeats kept, so a file
-    listed twice, or matched by two entries, contributes its lines twice; a
-    repeated entry is scanned once and its rows are replicated.
+    line, so ``\\r``, U+0085 and U+2028 stay inside values. All entries are one scan
+    that keeps repeats: a file listed twice, or matched by two entries, contributes
+    its lines twice. Folders named ``key=value`` are read like any other.
     """
     entries = _entries(paths)
     if not entries:
         raise ValueError("no input paths given")
-    frames = []
-    for entry, times in Counter(entries).items():
-        df = spark.read.option("lineSep", "\n").text(entry)
-        if times > 1:
-            df = df.select(F.explode(F.array_repeat("value", times)).alias("value"))
-        frames.append(df)
-    return reduce(DataFrame.unionAll, frames)
+    plain = [path for entry in entries for path in without_partition_folders(spark, entry)]
+    return spark.read.option("lineSep", "\n").text(plain).select("value")
 
 
 def read_corpus(spark: SparkSession, paths: str | list[str] | tuple[str, ...]) -> DataFrame:
@@ -87,7 +82,7 @@ def parse_link_graph(lines: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     pos = F.instr(v, "\t")
-    rest = F.substring(v, pos + 1, 1 << 30)
+    rest = F.substring(v, pos + 1, F.length(v))
     rest = F.regexp_replace(F.regexp_replace(rest, r"\A\[", ""), r"\]\z", "")
     links = F.when(rest == "", F.array().cast("array<string>")).otherwise(F.split(rest, ", ", -1))
     return lines.select(
@@ -123,21 +118,22 @@ def parse_rank_state(lines: DataFrame) -> DataFrame:
     """``(title, rank, targets)`` from ``title\\trank###LINKS###t1,t2`` lines.
 
     Title: the text before the first tab. Rank: the text up to the first
-    marker, parsed as a double (ANSI casting rejects unparsable text). Targets:
+    marker, parsed as a double. Targets:
     the text after the marker split on commas, trailing empty pieces removed.
-    A line without a tab or without the marker makes the query fail.
+    A line without a tab, the marker or a readable rank makes the query fail.
     """
     v = F.col("value")
     tab = F.instr(v, "\t")
-    after_tab = F.substring(v, tab + 1, 1 << 30)
+    after_tab = F.substring(v, tab + 1, F.length(v))
     marker = F.instr(after_tab, LINKS_MARKER)
     ok = (tab > 0) & (marker > 0)
     fail = F.raise_error(F.concat(F.lit("malformed rank-state line: "), F.substring(v, 1, 120)))
     rank_txt = F.substring(after_tab, 1, marker - 1)
-    targets_txt = F.substring(after_tab, marker + len(LINKS_MARKER), 1 << 30)
+    targets_txt = F.substring(after_tab, marker + len(LINKS_MARKER), F.length(v))
+    rank = rank_txt.try_cast("double")
     return lines.select(
         F.when(ok, F.substring_index(v, "\t", 1)).otherwise(fail).alias("title"),
-        F.when(ok, rank_txt.cast("double")).alias("rank"),
+        F.when(ok & rank.isNotNull(), rank).otherwise(fail).alias("rank"),
         F.when(ok, split_drop_trailing(targets_txt)).alias("targets"),
     )
 

@@ -37,12 +37,20 @@ from linkrank.sources.text import ranking_lines, read_ranking
 _SNAPSHOT = re.compile(r"snapshot-(\d{10})-[0-9a-f]{32}")
 
 
+#: Files count as new whatever their date: one moved in keeps its old modification time.
+#: Spark remembers the names of all files that are younger than this, so that list keeps growing.
+ANY_AGE = "36500d"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def corpus_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming corpus ``(value)`` over the files landing in ``landing_dir``."""
     return (
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(landing_dir)
     )
 
@@ -53,6 +61,16 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
+def _start_with_disk_state(spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query whose state, a count for every (title, link), outgrows executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(writer, trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _snapshot_path(spark: SparkSession, output_dir: str, batch_id: int) -> str | None:
     """A new folder for the snapshot of ``batch_id``; None if a replayed batch
     already has a complete one."""
@@ -79,6 +97,7 @@ def extract_links_stream(
     output_path: str,
     checkpoint_location: str,
     trigger: dict | None = None,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Append a row per link occurrence of each arriving line to ``output_path``.
 
@@ -86,7 +105,7 @@ def extract_links_stream(
     sink's commit log makes a restart neither lose nor repeat rows. A line
     without title tags fails the query.
     """
-    links = extract_links(corpus_stream(spark, landing_dir))
+    links = extract_links(corpus_stream(spark, landing_dir, max_files_per_trigger))
     writer = (
         links.writeStream.format("parquet")
         .option("path", output_path)
@@ -102,9 +121,10 @@ def count_pages_stream(
     output_dir: str,
     checkpoint_location: str,
     trigger: dict | None = None,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Keep the running count ``n`` of non-empty lines; one snapshot per trigger."""
-    counts = count_pages(corpus_stream(spark, landing_dir))
+    counts = count_pages(corpus_stream(spark, landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = _snapshot_path(spark, output_dir, batch_id)
@@ -125,6 +145,7 @@ def link_graph_stream(
     output_dir: str,
     checkpoint_location: str,
     trigger: dict | None = None,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Maintain the link graph; publish all ``(title, links)`` rows per trigger.
 
@@ -132,7 +153,7 @@ def link_graph_stream(
     and revisions of a page cost no extra state; a title seen in an early and
     a late dump has one row holding both lines' links.
     """
-    counts = link_counts(corpus_stream(spark, landing_dir))
+    counts = link_counts(corpus_stream(spark, landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = _snapshot_path(spark, output_dir, batch_id)
@@ -144,7 +165,7 @@ def link_graph_stream(
         .option("checkpointLocation", checkpoint_location)
         .foreachBatch(publish)
     )
-    return _start(writer, trigger)
+    return _start_with_disk_state(spark, writer, trigger)
 
 
 def rerank_stream(
@@ -155,6 +176,7 @@ def rerank_stream(
     iterations: int = DEFAULT_ITERATIONS,
     damping: float = DEFAULT_DAMPING,
     trigger: dict | None = None,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Publish a full ranking of all lines delivered so far after each trigger.
 
@@ -162,7 +184,7 @@ def rerank_stream(
     re-runs the rounds over the whole current graph, as ranks change globally
     when any page arrives. Snapshots are ``title<TAB>rank`` text in rank order.
     """
-    counts = link_counts(corpus_stream(spark, landing_dir))
+    counts = link_counts(corpus_stream(spark, landing_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = _snapshot_path(spark, output_dir, batch_id)
@@ -190,7 +212,7 @@ def rerank_stream(
         .option("checkpointLocation", checkpoint_location)
         .foreachBatch(publish)
     )
-    return _start(writer, trigger)
+    return _start_with_disk_state(spark, writer, trigger)
 
 
 def read_published_ranking(spark: SparkSession, output_dir: str) -> DataFrame:
