@@ -31,7 +31,7 @@ SHARED_PERCENT = 5
 #: Members of each column that all its other members are compared with first.
 CENTRES = 6
 #: Columns are counted in a table of 2 ** BUCKET_BITS buckets, whatever the size of the corpus.
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 IS_SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE, np.uint8))
 WEIGHTS = mixed(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -82,7 +82,7 @@ def overlaps(a: pd.Series, b: pd.Series) -> pd.Series:
 def column_counts(docs: DataFrame) -> np.ndarray:
     """How many documents have an n-gram in each bucket, over the whole corpus."""
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    rows = docs.select(F.explode(buckets("text")).alias("bucket")).groupBy("bucket").count().toPandas()
+    rows = docs.select(F.explode(buckets("text")).alias("bucket")).groupBy("bucket").count().toArrow()
     counts[rows["bucket"].to_numpy()] = rows["count"].to_numpy()
     return counts
 
@@ -132,15 +132,16 @@ def shared_columns(sets: DataFrame) -> DataFrame:
     return kept
 
 
-def similar_pairs(meetings: DataFrame, members: DataFrame) -> DataFrame:
+def similar_pairs(meetings: DataFrame, members: DataFrame, part: int = 1) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough.
 
     ``meetings`` has (a, b, size_a, size_b) once for every column shared. Their number is
-    the overlap on the rare columns; pairs that pass its bound get the whole one.
+    the overlap on the rare columns; pairs that pass its bound get the whole one. Where
+    ``meetings`` may lack some columns of a pair, ``part`` lowers the bound so many times.
     """
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     counted = meetings.where(100 * small >= PERCENT * large).groupBy("a", "b", "size_a", "size_b").count()
-    pairs = counted.where(F.col("count") >= 1 + F.floor(small * SHARED_PERCENT / 100)).drop("count")
+    pairs = counted.where(F.col("count") * part >= 1 + F.floor(small * SHARED_PERCENT / 100)).drop("count")
     left = members.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
     right = members.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
     overlap = pairs.join(left, "a").join(right, "b").withColumn("overlap", overlaps("members_a", "members_b"))
@@ -166,7 +167,7 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     to_centres = to_centres.select(
         F.col("node").alias("a"), F.col("centre.node").alias("b"), F.col("size").alias("size_a"), F.col("centre.size").alias("size_b")
     )
-    roots = connected_components(similar_pairs(to_centres.where("a != b"), members))
+    roots = connected_components(similar_pairs(to_centres.where("a != b"), members, part=CENTRES))
 
     # Then all pairs that share columns but are not joined up yet.
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
