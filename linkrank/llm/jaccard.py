@@ -2,10 +2,11 @@
 
 The overlaps of all documents are the product of the document by n-gram incidence matrix
 with its transpose. It is taken in blocks, first on few columns: a pair that is similar
-enough must share a number of the columns that are rarest for both. Pairs that share
-fewer, or whose sizes alone rule the similarity out, are discarded; the others get their
-whole overlap counted. Documents with equal sets are one row of the matrix, and pairs inside a component that is already
-linked are not formed, so large groups of copies cost little.
+enough must share a number of the columns that are rarest for both, which follows from
+their sizes. Pairs that cannot share so many, or whose sizes alone rule the similarity
+out, are discarded; the others get their whole overlap counted. Documents with equal sets
+are one row of the matrix, and pairs inside a component that is already linked are not
+formed, so large groups of copies cost little.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
@@ -132,16 +133,19 @@ def shared_columns(sets: DataFrame) -> DataFrame:
     return kept
 
 
-def similar_pairs(meetings: DataFrame, members: DataFrame, part: int = 1) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough.
+def must_share(size_a: Column, size_b: Column) -> Column:
+    """How many of their first columns two similar sets share at least, by their sizes.
 
-    ``meetings`` has (a, b, size_a, size_b) once for every column shared. Their number is
-    the overlap on the rare columns; pairs that pass its bound get the whole one. Where
-    ``meetings`` may lack some columns of a pair, ``part`` lowers the bound so many times.
+    Of the set whose first columns end sooner in the common order, the other set can hold
+    only shared first columns and columns left out of the first ones.
     """
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    counted = meetings.where(100 * small >= PERCENT * large).groupBy("a", "b", "size_a", "size_b").count()
-    pairs = counted.where(F.col("count") * part >= 1 + F.floor(small * SHARED_PERCENT / 100)).drop("count")
+    overlap = F.ceil(PERCENT * (size_a + size_b) / (100 + PERCENT))
+    left_out = (F.ceil(s * PERCENT / 100) - 1 - F.floor(s * SHARED_PERCENT / 100) for s in (size_a, size_b))
+    return overlap - F.greatest(*left_out)
+
+
+def similar_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b, size_a, size_b) whose whole sets are similar enough."""
     left = members.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
     right = members.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
     overlap = pairs.join(left, "a").join(right, "b").withColumn("overlap", overlaps("members_a", "members_b"))
@@ -149,6 +153,35 @@ def similar_pairs(meetings: DataFrame, members: DataFrame, part: int = 1) -> Dat
     return overlap.where(100 * F.col("overlap") >= PERCENT * union).select("a", "b")
 
 
+def open_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b, size_a, size_b) of different components that can still be similar.
+
+    ``placed`` has (column, node, size, root). Of the columns that two similar sets must
+    share, the rarest has all the others behind it in both sets, when each set's columns
+    are ordered by how many sets have them. So a pair is only formed at columns with
+    enough others behind them, and lines that many sets share form few pairs.
+    """
+    spread = placed.groupBy(F.col("column").alias("of")).agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("sets")
+    )
+    still_open = placed.join(spread.where("x != y"), F.col("column") == F.col("of"))
+    most_common_first = Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("column"))
+    still_open = still_open.select(
+        "column", "node", "size", "root", (F.row_number().over(most_common_first) - 1).alias("behind")
+    )
+    cells = saved(still_open, "open-columns")
+    one, other = (cells.select("column", *(F.col(c).alias(f"{c}_{n}") for c in cells.columns[1:])) for n in "ab")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    return (
+        one.join(other, "column")
+        .where("root_a < root_b")
+        .where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
+        .where(F.least("behind_a", "behind_b") >= must_share(size_a, size_b) - 1)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
+        .distinct()
+    )
+
+
 def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of the distinct sets: (node, root), for linked sets only.
 
@@ -167,18 +200,15 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     to_centres = to_centres.select(
         F.col("node").alias("a"), F.col("centre.node").alias("b"), F.col("size").alias("size_a"), F.col("centre.size").alias("size_b")
     )
-    roots = connected_components(similar_pairs(to_centres.where("a != b"), members, part=CENTRES))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    to_centres = to_centres.where("a != b").where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
+    near = to_centres.groupBy("a", "b", "size_a", "size_b").count()
+    near = near.where(F.col("count") * CENTRES >= must_share(size_a, size_b)).drop("count")
+    roots = connected_components(similar_pairs(near, members))
 
-    # Then all pairs that share columns but are not joined up yet.
+    # Then all pairs that are not joined up yet.
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    still_open = placed.groupBy(F.col("column").alias("of")).agg(F.min("root").alias("x"), F.max("root").alias("y"))
-    placed = placed.join(still_open.where("x != y").select("of"), F.col("column") == F.col("of"), "left_semi")
-    placed = saved(placed, "open-columns")
-    one, other = (
-        placed.select("column", F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("root").alias(f"root_{n}"))
-        for n in "ab"
-    )
-    rest = similar_pairs(one.join(other, "column").where("root_a < root_b"), members)
+    rest = similar_pairs(open_pairs(placed), members)
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
 
