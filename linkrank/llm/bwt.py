@@ -44,29 +44,33 @@ def transform(text: np.ndarray) -> Transform:
     return Transform(order, text[order - 1], place[order - 1])
 
 
-def merge(shards: list[Transform], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of all shards that share their first ``length`` bytes with another one.
+def merge(shards: list[Transform], length: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of ``length`` bytes, an even number, that occur more than once in the shards.
 
-    The interleave starts with the shards one after the other. Each pass refines it by one
-    byte: the suffixes, in their present order, are dealt out stably by the byte before
-    them, which orders the suffixes that begin there by one byte more. Where a boundary
+    ``ends`` names the strings to look at, each by the suffix that follows it. Suffixes are
+    numbered through the shards by rank.
+
+    The interleave starts with the shards one after the other. Each pass refines it by two
+    bytes: the suffixes, in their present order, are dealt out stably by the bytes before
+    them, which orders the suffixes that begin there by two bytes more. Where a boundary
     first appears tells the common prefix of its neighbours, so after ``length`` passes the
     intervals left between boundaries are the repeated strings. A suffix that stands alone
     can never join an interval again and is dropped. No suffixes are compared.
 
-    Returns suffixes (numbered through the shards by rank) and the interval of each.
+    Returns the suffixes that begin with repeated strings, and the interval of each.
     """
-    offsets = np.concatenate([[0], np.cumsum([len(s.starts) for s in shards])]).astype(np.int64)
-    before = np.concatenate([s.before for s in shards])
-    previous = np.concatenate([s.previous + o for s, o in zip(shards, offsets[:-1], strict=True)])
-    order, interval = np.arange(offsets[-1]), np.zeros(offsets[-1], np.int64)
-    for _ in range(length):
-        byte = before[order]
-        dealt = np.argsort(byte, kind="stable")
-        byte, interval = byte[dealt], interval[dealt]
+    offsets = np.concatenate([[0], np.cumsum([len(s.starts) for s in shards])])
+    before = np.concatenate([s.before for s in shards]).astype(np.uint16)
+    previous = np.concatenate([s.previous + o for s, o in zip(shards, offsets[:-1], strict=True)]).astype(np.int32)
+    before, previous = before[previous] << 8 | before, previous[previous]
+    order, interval = ends.astype(np.int32), np.zeros(len(ends), np.int32)
+    for _ in range(length // 2):
+        pair = before[order]
+        dealt = np.argsort(pair, kind="stable")
+        pair, interval = pair[dealt], interval[dealt]
         order = previous[order[dealt]]
         new = np.ones(len(order) + 1, bool)
-        new[1:-1] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+        new[1:-1] = (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])
         shared = ~(new[:-1] & new[1:])
-        order, interval = order[shared], np.cumsum(new[:-1])[shared]
+        order, interval = order[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
     return order, interval

@@ -5,6 +5,8 @@ the strings that repeat. So that no task needs the whole corpus, equal strings a
 brought together: a string of LENGTH bytes belongs to the least hash among its GRAM-byte
 pieces, and neighbouring strings with the same least hash travel as one stretch of text.
 Stretches whose hash occurs once in the corpus hold no repeats and stay where they are.
+Equal stretches count as one, told by a hash of the whole, so text only travels for different
+stretches that share a least hash.
 """
 
 from __future__ import annotations
@@ -19,13 +21,12 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, L
 
 from linkrank.llm.bwt import merge, transform
 from linkrank.llm.rolling import running_sums, stretch_hashes
-from linkrank.llm.shared import saved_at, text_key
-from linkrank.sources.fs import remove_own_tree
+from linkrank.llm.shared import saved, text_key
 
 LENGTH = 100
 GRAM = 24
 #: Bytes that get one transform, and that are merged at a time.
-SHARD, BATCH = 1 << 20, 4 << 20
+SHARD, BATCH = 1 << 19, 2 << 20
 #: A hash with more different stretches than this is too much for one merge; its strings are grouped one by one.
 MOST_STRETCHES = 30_000
 #: Never part of UTF-8 text.
@@ -35,8 +36,9 @@ LAST_ID = (1 << 63) - 1
 STRETCHES = (
     StructType()
     .add("key", ArrayType(LongType()))
+    .add("whole", ArrayType(LongType()))
     .add("start", ArrayType(IntegerType()))
-    .add("n", ArrayType(IntegerType()))
+    .add("end", ArrayType(IntegerType()))
     .add("inner", ArrayType(BooleanType()))
 )
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
@@ -52,31 +54,40 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one least hash: key, first start, number of strings, and whether it may repeat within."""
+def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of strings with one least hash: that key, a hash of the whole, its start and end, and whether it may repeat within."""
     n = len(data) - LENGTH + 1
     if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, bool)
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int32, np.int32, bool))
     width = LENGTH - GRAM + 1
     at = np.arange(len(data) - GRAM + 1)
-    hashes = stretch_hashes(running_sums(data), at, at + GRAM)
+    sums = running_sums(data)
+    hashes = stretch_hashes(sums, at, at + GRAM)
     least = _sliding(hashes, width, np.minimum)
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    ends = np.append(starts[1:], n) + LENGTH - 1
     keys = least[starts]
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
     chosen = hashes[hashes == _sliding(padded, width, np.maximum)]
     inner = np.isin(keys, chosen[1:][chosen[1:] == chosen[:-1]])
-    return keys.view(np.int64), starts, np.diff(np.append(starts, n)), inner
+    return keys.view(np.int64), stretch_hashes(sums, starts, ends).view(np.int64), starts, ends, inner
 
 
 @F.pandas_udf(STRETCHES)
 def stretch_columns(text: pd.Series) -> pd.DataFrame:
     rows = [stretches(np.frombuffer((t or "").encode(), np.uint8)) for t in text]
-    return pd.DataFrame(rows, columns=["key", "start", "n", "inner"])
+    return pd.DataFrame(rows, columns=STRETCHES.names)
+
+
+@F.pandas_udf(ArrayType(BinaryType()))
+def pieces_of(text: pd.Series, found: pd.Series) -> pd.Series:
+    """The bytes of each stretch that ``found`` lists."""
+    whole = (t.encode() for t in text)
+    return pd.Series([[data[s["start"] : s["end"]] for s in own] for data, own in zip(whole, found, strict=True)], dtype=object)
 
 
 def repeated_in(batch: pd.DataFrame) -> list[list[dict]]:
-    """For each stretch of a batch, the spans of strings that start earlier elsewhere.
+    """For each stretch of a batch, the spans of its document that also start earlier elsewhere.
 
     ``batch`` has piece (bytes), doc_id, text_key and start of its first occurrence.
     """
@@ -91,10 +102,9 @@ def repeated_in(batch: pd.DataFrame) -> list[list[dict]]:
         row = np.repeat(np.arange(a, b), sizes[a:b])[shards[-1].starts]
         rows.append(row)
         offsets.append(shards[-1].starts - (np.cumsum(sizes[a:b]) - sizes[a:b])[row - a])
-    suffixes, interval = merge(shards, LENGTH)
-    row, offset = np.concatenate(rows)[suffixes], np.concatenate(offsets)[suffixes]
-    whole = offset + LENGTH < sizes[row]  # strings that end within their stretch
-    row, offset, interval = row[whole], offset[whole], interval[whole]
+    row, offset = np.concatenate(rows), np.concatenate(offsets)
+    suffixes, interval = merge(shards, LENGTH, np.flatnonzero(offset >= LENGTH))
+    row, offset = row[suffixes], offset[suffixes]
     place = document[row] << 32 | batch["start"].to_numpy()[row] + offset
     found: list[list[dict]] = [[] for _ in range(len(batch))]
     if not len(row):
@@ -108,7 +118,8 @@ def repeated_in(batch: pd.DataFrame) -> list[list[dict]]:
     row, offset = row[order], offset[order]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(offset) != 1)])) if len(row) else []
     for a, b in zip(first, [*first[1:], len(row)], strict=True):
-        found[row[a]].append({"start": int(offset[a]), "end": int(offset[b - 1]) + LENGTH})
+        start = int(batch["start"].iat[row[a]])
+        found[row[a]].append({"start": start + int(offset[a]), "end": start + int(offset[b - 1]) + LENGTH})
     return found
 
 
@@ -116,7 +127,8 @@ def _merge_by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stretches sorted by key, in batches that hold whole keys."""
 
     def judged(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.drop(columns="piece").assign(spans=repeated_in(rows))
+        judged = rows[["doc_id", "text_key"]].assign(spans=repeated_in(rows))
+        return judged[judged["spans"].str.len() > 0]
 
     waiting: list[pd.DataFrame] = []
     size = 0
@@ -134,88 +146,57 @@ def _merge_by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield judged(pd.concat(waiting, ignore_index=True))
 
 
-def find_repeated_strings(docs: DataFrame) -> DataFrame:
-    """Spans of bytes to remove from each document: doc_id, text_key, spans (they may overlap).
+def find_repeated_strings(texts: DataFrame) -> DataFrame:
+    """Spans of bytes to remove from each of ``texts`` (doc_id, text_key, text): doc_id, text_key, spans.
 
-    Documents without an id rank last, and carry LAST_ID here.
+    Spans may overlap. Texts without one have no row.
     """
-    spark = docs.sparkSession
-    known = docs.select(
-        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text"
-    ).where(F.octet_length("text") >= LENGTH)
-    cut = known.select("doc_id", "text_key", stretch_columns("text").alias("s"))
-    places, places_path = saved_at(
-        cut.select("doc_id", "text_key", F.explode(F.arrays_zip("s.key", "s.start", "s.n", "s.inner")).alias("p")).select(
-            "doc_id", "text_key", "p.*"
-        ),
-        "stretches",
-    )
-    repeated = places.groupBy(F.col("key").alias("of_key")).agg(F.sum(F.col("inner").cast("int") + 1).alias("times"))
-    by_document = (
-        places.join(repeated.where("times > 1"), F.col("key") == F.col("of_key"))
-        .groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"))
-        .agg(F.collect_set(F.struct("key", "start", "n")).alias("found"))
-    )
-    same = (F.col("doc_id") == F.col("of_id")) & (F.col("text_key") == F.col("of_text"))
-    piece = F.expr(f"substring(cast(text AS binary), p.start + 1, p.n + {LENGTH - 1})")
-    occurrences, occurrences_path = saved_at(
-        known.join(by_document, same)
-        .select("doc_id", "text_key", "text", F.explode("found").alias("p"))
-        .select("doc_id", "text_key", "p.key", "p.start", piece.alias("piece"))
-        .withColumn("piece_key", F.xxhash64("piece")),
-        "repeated-stretches",
-    )
-    remove_own_tree(spark, places_path)
-
-    # Equal stretches go on as one row, that of the first occurrence.
+    cut = texts.select("doc_id", "text_key", stretch_columns("text").alias("s"))
+    fields = [f"s.{name}" for name in STRETCHES.names]
+    every = cut.select("doc_id", "text_key", F.explode(F.arrays_zip(*fields)).alias("p")).select("doc_id", "text_key", "p.*")
+    repeated = every.groupBy("key").agg(F.sum(F.col("inner").cast("int") + 1).alias("times"), F.max("inner").alias("inner"))
+    repeated = saved(repeated.where("times > 1").select("key", "inner"), "repeated-keys")
+    places = saved(every.drop("inner").join(repeated.select("key"), "key", "left_semi"), "repeated-stretches")
+
+    # Of equal stretches, the first one is searched for repeats and the others go whole.
     place = F.struct("doc_id", "text_key", "start")
-    distinct, distinct_path = saved_at(
-        occurrences.groupBy("key", "piece_key").agg(F.min(place).alias("first"), F.first("piece").alias("piece")), "distinct"
+    distinct = saved(
+        places.groupBy("key", "whole").agg(F.min(F.struct("doc_id", "text_key", "start", "end")).alias("first"), F.count("*").alias("times")),
+        "distinct-stretches",
     )
-    crowded = distinct.groupBy(F.col("key").alias("of_key")).count().where(F.col("count") > MOST_STRETCHES)
-    flat = distinct.select("key", "piece_key", "first.*", "piece")
-    merged = (
-        flat.join(crowded, F.col("key") == F.col("of_key"), "left_anti")
-        .repartition("key")
-        .sortWithinPartitions("key")
-        .mapInPandas(
-            _merge_by_key,
-            "key long, piece_key long, doc_id long, text_key long, start int, spans array<struct<start: int, end: int>>",
-        )
+    later = places.join(distinct.where("times > 1").select("key", "whole", "first"), ["key", "whole"]).where(
+        place != F.struct("first.doc_id", "first.text_key", "first.start")
     )
-    split = _group_strings(flat.join(crowded, F.col("key") == F.col("of_key"), "left_semi"))
-    judged = merged.union(split).select(
-        F.struct("key", "piece_key").alias("of"), place.alias("first"), F.col("spans").alias("spans_in_first")
-    )
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("piece").alias("end")))
-    spans = F.when(place == F.col("first"), F.col("spans_in_first")).otherwise(whole)
-    return (
-        occurrences.join(judged, F.struct("key", "piece_key") == F.col("of"))
-        .select("doc_id", "text_key", F.transform(spans, lambda s: F.struct(s["start"] + F.col("start"), s["end"] + F.col("start"))).alias("s"))
-        .where(F.size("s") > 0)
-        .groupBy("doc_id", "text_key")
-        .agg(F.flatten(F.collect_list("s")).cast(SPANS).alias("spans"))
+    later = later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    shared = distinct.groupBy("key").agg(F.count("*").alias("stretches")).join(repeated, "key").where("stretches > 1 OR inner")
+    unsure = distinct.join(shared, "key").select("key", "first.*", (F.col("stretches") > MOST_STRETCHES).alias("crowded"))
+    few = _with_pieces(texts, unsure.where("NOT crowded")).repartition("key").sortWithinPartitions("key")
+    merged = few.mapInPandas(_merge_by_key, f"doc_id long, text_key long, spans {SPANS.simpleString()}")
+    return merged.union(_group_strings(_with_pieces(texts, unsure.where("crowded")))).union(later).groupBy("doc_id", "text_key").agg(
+        F.flatten(F.collect_list("spans")).alias("spans")
     )
 
 
+def _with_pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stretches with their bytes: key, doc_id, text_key, start, piece."""
+    found = wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("key", "start", "end")).alias("found"))
+    cut = texts.join(found, ["doc_id", "text_key"]).select("doc_id", "text_key", "found", pieces_of("text", "found").alias("piece"))
+    each = cut.select("doc_id", "text_key", F.explode(F.arrays_zip("found", "piece")).alias("p"))
+    return each.select("p.found.key", "doc_id", "text_key", "p.found.start", "p.piece")
+
+
 def _group_strings(crowded: DataFrame) -> DataFrame:
     """The same result as a merge, by grouping every single string of the stretches."""
     offset = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH))
     strings = crowded.withColumn("offset", offset).select(
-        F.struct("key", "piece_key", "doc_id", "text_key", "start").alias("stretch"),
-        "offset",
         F.md5(F.expr(f"substring(piece, offset + 1, {LENGTH})")).alias("string"),
         F.struct("doc_id", "text_key", (F.col("start") + F.col("offset")).alias("at")).alias("place"),
     )
     earliest = strings.groupBy(F.col("string").alias("of")).agg(F.min("place").alias("earliest"))
-    span = F.struct(F.col("offset").alias("start"), (F.col("offset") + LENGTH).alias("end"))
-    later = F.when(F.col("place") > F.col("earliest"), span)
-    return (
-        strings.join(earliest, F.col("string") == F.col("of"))
-        .groupBy("stretch")
-        .agg(F.collect_list(later).alias("spans"))
-        .select("stretch.*", "spans")
-    )
+    span = F.struct(F.col("place.at").alias("start"), (F.col("place.at") + LENGTH).alias("end"))
+    later = strings.join(earliest, F.col("string") == F.col("of")).where(F.col("place") > F.col("earliest"))
+    return later.groupBy("place.doc_id", "place.text_key").agg(F.collect_list(span).alias("spans"))
 
 
 @F.pandas_udf(StructType().add("kept", BinaryType()).add("removed", SPANS))
@@ -243,13 +224,14 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     doc_id, or further ahead in the same document. ``kept`` is binary, since cuts may fall
     within a character; ``removed`` lists the runs cut out, as byte offsets in the original.
     Null texts count as empty. Rows that repeat both id and text are one document in two
-    rows, and rows without an id come after all others.
+    rows, and rows without an id come after all others; LAST_ID stands for no id.
     """
-    spans = find_repeated_strings(docs).select(
-        F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"), "spans"
+    texts = docs.select(
+        F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc_id"),
+        text_key(F.col("text")).alias("text_key"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    cut = texts.join(find_repeated_strings(texts), ["doc_id", "text_key"], "left").select(
+        F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text", cut_bytes("text", "spans").alias("cut")
     )
-    own = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    same = (F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("of_id")) & (F.col("text_key") == F.col("of_text"))
-    cut = own.join(spans, same, "left").select("doc_id", "text", cut_bytes("text", "spans").alias("cut"))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cut.select("doc_id", n_bytes.alias("n_bytes"), "cut.kept", "cut.removed")
+    return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.removed")
