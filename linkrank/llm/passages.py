@@ -75,8 +75,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start")
     firsts = (
         found.groupBy(F.col("digest").alias("of_digest"))
-        .agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-        .where(F.col("first") != F.col("last"))
+        .agg(F.min(rank).alias("first"), F.count("*").alias("times"))
+        .where("times > 1")
         .select("of_digest", "first")
     )
     return (
