@@ -220,18 +220,16 @@ def rank_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_link_graphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank all saved graph lines, those of equal titles merged."""
+    """Rank the saved link graph and that of the corpus together, pages with equal titles merged."""
+    own = text_io.link_graph_lines(build_link_graph(spark, tables_dir))
     out = _out(spark, "ranking")
-    merge_link_graphs_job(spark, [_graph_file_list(spark, tables_dir)], out)
+    merge_link_graphs_job(spark, [own, _graph_file_list(spark, tables_dir)], out)
     return read_ranking(spark, out)
 
 
 def rank_corpus_with_saved_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank the corpus's link graph and the saved one together, pages with equal titles merged."""
-    own = text_io.link_graph_lines(build_link_graph(spark, tables_dir))
-    out = _out(spark, "ranking")
-    merge_link_graphs_job(spark, [own, _graph_file_list(spark, tables_dir)], out)
-    return read_ranking(spark, out)
+    """Rank the corpus together with the saved link graph: the same merge, under the corpus's name."""
+    return merge_link_graphs(spark, tables_dir)
 
 
 # ---------------------------------------------------------------------------

@@ -154,3 +154,18 @@ def test_merged_link_graphs_share_titles(spark, tmp_dir):
     targets = {"A": ["B", "C", "Missing"], "B": ["A", "C"], "C": ["A"]}
     want = exact_rounds(targets, Fraction(1, 3), 10, Fraction(85, 100))
     assert got == pytest.approx({t: float(v) for t, v in want.items()}, rel=1e-12)
+
+
+def test_saved_graph_is_merged_with_the_corpus_graph(spark, tmp_dir):
+    from fractions import Fraction
+
+    from linkrank.plans.tables import merge_link_graphs
+    from tests.test_rank_properties import exact_rounds
+
+    page = "<title>A</title><text>[[B]] [[C]]</text>"
+    spark.createDataFrame([("d", 0, page)], "dump string, line_offset long, value string").write.parquet(f"{tmp_dir}/wiki_lines.parquet")
+    saved = [("g", 0, "A\t[B]"), ("g", 1, "B\t[A]")]
+    spark.createDataFrame(saved, "file string, line_offset long, value string").write.parquet(f"{tmp_dir}/graph_lines.parquet")
+    ranks = {r.title: r.rank for r in merge_link_graphs(spark, tmp_dir).collect()}
+    want = exact_rounds({"A": ["B", "C", "B"], "B": ["A"]}, Fraction(1, 2), 10, Fraction(85, 100))
+    assert ranks == pytest.approx({t: float(v) for t, v in want.items()}, rel=1e-12)
