@@ -1,89 +1,231 @@
-"""Remove passages that repeat across documents, by hashing normalised units of text.
+"""Remove passages that repeat across documents, by hashing normalised sentences.
 
-A unit is a line or a sentence within a line. Units of all documents are grouped by
-digest; the earliest occurrence stays and the others are cut out. The cuts keep their
-offsets in the original text.
+Sentences of all documents are grouped by hashes of their last words and of the whole; the
+earliest occurrence stays. Where others match it, the words around both are compared, so that
+a cut covers the whole passage even if it starts within a line or holds short sentences. The
+cuts keep their offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType
 
 from linkrank.llm.shared import saved, text_key
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
+WORD = re.compile(r"\s*(\S+)\s*")
 UNITS = (
     StructType()
     .add("start", ArrayType(IntegerType()))
     .add("end", ArrayType(IntegerType()))
-    .add("digest", ArrayType(BinaryType()))
+    .add("tail", ArrayType(LongType()))
+    .add("whole", ArrayType(LongType()))
 )
-#: A sentence with fewer words says too little by itself and goes with what follows it.
+SURROUNDINGS = ArrayType(
+    StructType().add("start", IntegerType()).add("end", IntegerType()).add("before", StringType()).add("after", StringType())
+)
+#: A sentence with fewer words says too little by itself and only goes with what is around it.
 FEWEST_WORDS = 5
+#: So many equal words at the end of two sentences are a passage, whatever stands before them.
+TAIL_WORDS = 12
+
+
+def _hash(words: list[str], kind: bytes) -> int:
+    return int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8, key=kind).digest(), "big", signed=True)
 
 
-def units(text: str) -> list[tuple[int, int, bytes]]:
-    """(start, end, 16-byte digest) of each unit; together they cover the text.
+def units(text: str) -> list[tuple[int, int, int, int]]:
+    """(start, end, hash of the last TAIL_WORDS words, hash of all words) of each long sentence.
 
-    A unit ends with each sentence of FEWEST_WORDS words or more, so units depend on
-    their own text only. Short sentences left over at the end count as repeated only
-    after the same unit, and a text with no long sentence only as a whole. Digests ignore
-    case and the amount of white space.
+    A text with no sentence of FEWEST_WORDS words is one unit, which only equals whole texts.
+    Hashes ignore case and the amount of white space.
     """
-    out: list[tuple[int, int, bytes]] = []
-    start = 0
+    out = []
     for match in SENTENCE.finditer(text):
-        end = match.end()
-        if len(match[0].split()) >= FEWEST_WORDS:
-            plain = " ".join(text[start:end].lower().split())
-            out.append((start, end, blake2b(plain.encode(), digest_size=16).digest()))
-            start = end
-    if start < len(text):
-        plain = " ".join(text[start:].lower().split()).encode()
-        context = out[-1][2] if out else b"whole text"
-        out.append((start, len(text), blake2b(plain, digest_size=16, key=context).digest()))
+        words = match[0].lower().split()
+        if len(words) >= FEWEST_WORDS:
+            out.append((match.start(), match.end(), _hash(words[-TAIL_WORDS:], b"tail"), _hash(words, b"whole")))
+    if not out and text:
+        words = text.lower().split()
+        out.append((0, len(text), _hash(words, b"short text"), _hash(words, b"whole")))
     return out
 
 
 @F.pandas_udf(UNITS)
 def unit_columns(text: pd.Series) -> pd.DataFrame:
-    """The units of each text, as one array for each of start, end and digest."""
+    """The units of each text, as one array for each of their fields."""
     found = [list(zip(*units(t), strict=True)) for t in text]
-    return pd.DataFrame(found, columns=["start", "end", "digest"])
+    return pd.DataFrame(found, columns=["start", "end", "tail", "whole"])
+
+
+def join_matches(found: list[dict]) -> list[dict]:
+    """Runs of matches that follow each other in both texts.
+
+    A match of last words alone starts as an empty run at the sentence's end.
+    """
+    out: list[dict] = []
+    for m in found:
+        start, kept = m["start"], dict(m["kept"])
+        if not m["same"]:
+            start, kept["start"] = m["end"], kept["end"]
+        last = out[-1] if out else None
+        follows = last and m["same"] and (last["end"], last["kept"]["end"]) == (start, kept["start"])
+        if follows and all(last["kept"][k] == kept[k] for k in ("doc_id", "text_key")):
+            last["end"], last["kept"]["end"] = m["end"], kept["end"]
+        else:
+            out.append({"start": start, "end": m["end"], "kept": kept})
+    return out
+
+
+@F.pandas_udf(SURROUNDINGS)
+def surroundings(text: pd.Series, places: pd.Series) -> pd.Series:
+    """The text around each place: two long sentences before it and one after it, with the short ones between."""
+
+    def around(whole: str, spans: list[dict]) -> list[dict]:
+        found = units(whole)
+        starts, ends = [u[0] for u in found], [u[1] for u in found]
+        out = []
+        for s in spans:
+            first = bisect_right(ends, s["start"]) - 2
+            last = bisect_left(starts, s["end"])
+            before = whole[starts[first] if first >= 0 else 0 : s["start"]]
+            after = whole[s["end"] : ends[last] if last < len(ends) else len(whole)]
+            out.append({"start": s["start"], "end": s["end"], "before": before, "after": after})
+        return out
+
+    return pd.Series(list(map(around, text, places)), dtype=object)
+
+
+def _words_before(text: str, at: int) -> Iterator[tuple[int, str]]:
+    """(start, lower case) of each word before ``at``, the nearest first."""
+    while True:
+        end = at
+        while end and text[end - 1].isspace():
+            end -= 1
+        at = end
+        while at and not text[at - 1].isspace():
+            at -= 1
+        if at == end:
+            return
+        yield at, text[at:end].lower()
+
+
+def spans_to_cut(text: str, found: list[dict]) -> list[dict] | None:
+    """Each run with the equal words around it, in order and without overlaps."""
+    wide = []
+    for r in found:
+        start, end, words = r["start"], r["end"], 0
+        for (at, own), (_, kept) in zip(_words_before(text, start), _words_before(r["before"], len(r["before"])), strict=False):
+            if own != kept:
+                break
+            start, words = at, words + 1
+        if r["start"] == r["end"] and words < TAIL_WORDS:
+            continue  # only the hashes were equal
+        for own, kept in zip(WORD.finditer(text, end), WORD.finditer(r["after"]), strict=False):
+            if own[1].lower() != kept[1].lower():
+                break
+            end = own.end()
+        wide.append((start, end, r["kept_in"]))
+    out, done = [], 0
+    for start, end, kept_in in sorted(wide, key=lambda w: w[:2]):
+        if end > done:
+            out.append({"start": max(start, done), "end": end, "kept_in": kept_in})
+            done = end
+    return out or None
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__key``, the id and a hash of the text: never null, so that joins on it and groups share a shuffle."""
+    return docs.withColumn("__key", F.struct(F.col("doc_id").alias("in_id"), text_key(F.col("text")).alias("in_text")))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """Every unit of ``docs`` (doc_id, text) that also occurs earlier.
+    """The passages of ``docs`` (doc_id, text) that also occur earlier, by document.
 
     Earlier means: smaller doc_id, or the same document and a smaller offset; documents
-    without an id come last. Returns doc_id, text_key, start, end, kept_in (the doc_id
-    that keeps the unit). Null and empty texts have no units.
+    without an id come last. Returns doc_id, text_key and ``runs``: start, end, kept_in (the
+    doc_id that keeps the passage) and the text before and after the kept passage. Null and
+    empty texts have no passages.
     """
-    cut = docs.where("text != ''").select("doc_id", text_key(F.col("text")).alias("text_key"), unit_columns("text").alias("u"))
-    found = saved(
-        cut.select("doc_id", "text_key", F.explode(F.arrays_zip("u.start", "u.end", "u.digest")).alias("unit")).select(
-            "doc_id", "text_key", "unit.*"
-        ),
-        "text-units",
-    )
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where("text != ''").select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    cut = texts.select("doc_id", "text_key", unit_columns("text").alias("u"))
+    unit = F.explode(F.arrays_zip("u.start", "u.end", "u.tail", "u.whole")).alias("unit")
+    found = saved(cut.select("doc_id", "text_key", unit).select("doc_id", "text_key", "unit.*"), "text-units")
+
+    order = [F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start", "end"]
+    place = F.struct(*order)
     firsts = (
-        found.groupBy(F.col("digest").alias("of_digest"))
-        .agg(F.min(rank).alias("first"), F.count("*").alias("times"))
+        found.groupBy(F.col("tail").alias("of_tail"))
+        .agg(F.min(F.struct(*order, "whole")).alias("first"), F.count("*").alias("times"))
+        .where("times > 1")
+        .select("of_tail", F.col("first").dropFields("whole").alias("first"), F.col("first.whole").alias("first_whole"))
+    )
+    later = found.join(firsts, F.col("tail") == F.col("of_tail")).where(place != F.col("first")).drop("of_tail")
+    later = saved(later, "text-repeats")
+    # Of sentences that share only their last words with the first one, some equal each other.
+    equal = (
+        later.where("whole != first_whole")
+        .groupBy(F.col("tail").alias("of_tail"), F.col("whole").alias("of_whole"))
+        .agg(F.min(place).alias("equal"), F.count("*").alias("times"))
         .where("times > 1")
-        .select("of_digest", "first")
+        .drop("times")
     )
-    return (
-        found.join(firsts, F.col("digest") == F.col("of_digest"))
-        .where(rank != F.col("first"))
-        .select("doc_id", "text_key", "start", "end", F.col("first.doc_id").alias("kept_in"))
+    has_equal = F.col("equal").isNotNull() & (F.col("equal") != place)
+    kept = F.when(has_equal, F.col("equal")).otherwise(F.col("first"))
+    matches = later.join(equal, (F.col("tail") == F.col("of_tail")) & (F.col("whole") == F.col("of_whole")), "left").select(
+        "doc_id", "text_key", "start", "end", (has_equal | (F.col("whole") == F.col("first_whole"))).alias("same"), kept.alias("kept")
     )
+    run_type = f"array<struct<start:int,end:int,kept:struct<doc_id:{id_type},text_key:bigint,start:int,end:int>>>"
+
+    def joined(found: pd.Series) -> pd.Series:
+        return found.map(join_matches)
+
+    match = F.struct("start", "end", "same", F.col("kept").dropFields("no_id").alias("kept"))
+    runs = saved(
+        matches.groupBy("doc_id", "text_key")
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .select("doc_id", "text_key", F.explode(F.pandas_udf(joined, run_type)("matches")).alias("run"))
+        .select("doc_id", "text_key", "run.start", "run.end", "run.kept"),
+        "text-runs",
+    )
+
+    places = runs.groupBy(F.col("kept.doc_id").alias("in_id"), F.col("kept.text_key").alias("in_text")).agg(
+        F.collect_set(F.struct("kept.start", "kept.end")).alias("places")
+    )
+    places = places.select(F.struct("in_id", "in_text").alias("in_doc"), "places")
+    around = (
+        with_key(docs)
+        .join(places, F.col("__key") == F.col("in_doc"))
+        .select(F.col("doc_id").alias("in_id"), "in_doc.in_text", F.explode(surroundings("text", "places")).alias("at"))
+        .dropDuplicates()
+    )
+    same = (
+        F.col("kept.doc_id").eqNullSafe(F.col("in_id"))
+        & (F.col("kept.text_key") == F.col("in_text"))
+        & (F.col("kept.start") == F.col("at.start"))
+        & (F.col("kept.end") == F.col("at.end"))
+    )
+    run = F.struct("start", "end", F.col("kept.doc_id").alias("kept_in"), "at.before", "at.after")
+    return runs.join(around, same).groupBy("doc_id", "text_key").agg(F.collect_list(run).alias("runs"))
+
+
+def _cutter(id_type: DataType):
+    """The spans to cut from each text, given its runs; null where there are none."""
+
+    def spans(text: pd.Series, runs: pd.Series) -> pd.Series:
+        found = [None if r is None else spans_to_cut(t, r) for t, r in zip(text, runs, strict=True)]
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(spans, f"array<struct<start:int,end:int,kept_in:{id_type.simpleString()}>>")
 
 
 @F.pandas_udf(StringType())
@@ -107,14 +249,10 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     original text; it is null where nothing was cut. Rows that repeat both id and text are
     one document and come back once.
     """
-    repeats = (
-        find_repeats(docs)
-        .groupBy(F.col("doc_id").alias("__of_id"), F.col("text_key").alias("__of_text"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kept_in"))).alias("removed_spans"))
-    )
-    keyed = docs.withColumn("__text_key", text_key(F.col("text")))
-    same = keyed["doc_id"].eqNullSafe(repeats["__of_id"]) & (keyed["__text_key"] == repeats["__of_text"])
-    marked = keyed.join(repeats, same, "left").dropDuplicates(["doc_id", "__text_key"])
+    found = find_repeats(docs)
+    repeats = found.select(F.struct(F.col("doc_id").alias("in_id"), F.col("text_key").alias("in_text")).alias("__of"), F.col("runs").alias("__runs"))
+    marked = with_key(docs).join(repeats, F.col("__key") == F.col("__of"), "left").dropDuplicates(["__key"])
+    marked = marked.withColumn("removed_spans", _cutter(docs.schema["doc_id"].dataType)("text", "__runs"))
     left = without(F.col("text"), F.col("removed_spans"))
     return marked.select(
         *[left.alias("text") if c == "text" else F.col(c) for c in docs.columns],

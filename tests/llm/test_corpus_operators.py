@@ -136,6 +136,22 @@ def test_passages_stay_where_they_come_first(spark, docs):
     assert passages.remove_repeats(docs).columns == docs.columns
 
 
+def test_passages_go_whole_from_within_lines(spark):
+    one = prose(20, 30)
+    many = f"{prose(21, 9)} So. {prose(22, 3)} {prose(23, 14)}\n{prose(24, 8)} Yes."
+    rows = [
+        (1, f"Here it starts. {one} Then more follows it here. {many} the end"),
+        (2, f"some words before {one} and words after"),
+        (3, f"other words before {many} and others after"),
+        (4, f"Short. {prose(23, 14)} No. {prose(24, 8)} Nothing else"),
+    ]
+    found = {r.doc_id: r for r in passages.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].removed_spans is None
+    assert found[2].text == "some words before and words after"
+    assert found[3].text == "other words before and others after"
+    assert found[4].text == "Short. No. Nothing else"
+
+
 def test_archives_come_back_whole(spark, tmp_path_factory):
     path = f"file://{tmp_path_factory.mktemp('warc')}/archive"
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "x" * 300_000)]
