@@ -90,57 +90,80 @@ def _fields(lines: bytes) -> dict[str, str]:
 
 
 def read_records(source: fs.FileSystem, path: str, wanted, payloads: bool) -> Iterator[tuple]:
-    """Rows of SCHEMA for the records of a .warc.gz file whose headers ``wanted`` accepts.
+    """Rows of SCHEMA for the records of a file, plain or gzip, whose headers ``wanted`` accepts.
 
-    Members without a skip length (from other writers) are inflated to find their end.
+    A gzip member may hold any number of records. Members without a skip length (from other
+    writers) are inflated to find their end.
     """
     with source.open_input_file(path) as f:
         at, size = 0, f.size()
         while at < size:
             f.seek(at)
             data = f.read(CHUNK)
-            extra = data[12 : 12 + SKIP_FIELD.size]
-            length = 0
-            if data[3] & 4 and extra[:2] == b"sl":
-                length = SKIP_FIELD.unpack(extra)[2]
+            packed = data[:2] == b"\x1f\x8b"
+            length = whole = 0
+            if packed and data[3] & 4 and data[12:14] == b"sl":
+                _, _, length, whole = SKIP_FIELD.unpack(data[12 : 12 + SKIP_FIELD.size])
             unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
-            text = bytearray(unpacker.decompress(data, 4096))
+            text = bytearray(unpacker.decompress(data, 4096) if packed else data)
 
             def more(limit: int) -> bool:
-                """Inflate up to ``limit`` bytes more; False at the member's end."""
-                nonlocal text
-                if unpacker.eof:
+                """Read up to ``limit`` bytes more; False at the end of the member or plain file."""
+                if packed and unpacker.eof:
                     return False
-                packed = unpacker.unconsumed_tail or f.read(CHUNK)
-                found = unpacker.decompress(packed, limit)
-                if not packed and not found:
+                stored = (packed and unpacker.unconsumed_tail) or f.read(CHUNK)
+                found = unpacker.decompress(stored, limit) if packed else stored
+                if packed and not stored and not found:
                     raise EOFError(f"{path} ends within a record")
-                text += found
-                return True
-
-            while b"\r\n\r\n" not in text and more(4096):
-                pass
-            head, _, rest = bytes(text).partition(b"\r\n\r\n")
-            text = bytearray(rest)
-            header = _fields(head)
-            row = {c: header.get(name.lower()) for c, name in HEADERS.items()}
-            if wanted(row):
+                text.extend(found)
+                return bool(found) or packed
+
+            def skip_blank_lines() -> bool:
+                """Whether another record follows."""
+                while True:
+                    text[:] = text.lstrip(b"\r\n")
+                    if text or not more(4096):
+                        return bool(text)
+
+            while skip_blank_lines():
                 while b"\r\n\r\n" not in text and more(4096):
                     pass
-                http, _, rest = bytes(text).partition(b"\r\n\r\n")
-                declared = _fields(http).get("content-length")
-                stored = int(header["content-length"]) - len(http) - 4
-                payload = None
-                if payloads and row["record_type"] != "revisit":
-                    text = bytearray(rest)
-                    while len(text) < stored and more(0):
-                        pass
-                    payload = bytes(text[:stored])
-                yield (*row.values(), int(declared) if declared else stored, payload)
-            if not length:
-                while more(0):
+                head, _, _ = bytes(text).partition(b"\r\n\r\n")
+                del text[: len(head) + 4]
+                header = _fields(head)
+                if not head.startswith(b"WARC/") or "content-length" not in header:
+                    raise ValueError(f"{path} holds something other than WARC records")
+                left = int(header["content-length"])
+                only = length and len(head) + left + 8 >= whole
+                row = {c: header.get(name.lower()) for c, name in HEADERS.items()}
+                if wanted(row):
+                    revisit, declared = row["record_type"] == "revisit", None
+                    if header.get("content-type", "").lower().startswith("application/http"):
+                        while b"\r\n\r\n" not in text[:left] and len(text) < left and more(4096):
+                            pass
+                        http = bytes(text[:left]).partition(b"\r\n\r\n")
+                        declared = _fields(http[0]).get("content-length")
+                        taken = len(http[0]) + len(http[1])
+                        del text[:taken]
+                        left -= taken
+                    payload = None
+                    if payloads and not revisit:
+                        while len(text) < left and more(0):
+                            pass
+                        if len(text) < left:
+                            raise EOFError(f"{path} ends within a record")
+                        payload = bytes(text[:left])
+                    yield (*row.values(), int(declared) if declared and revisit else left, payload)
+                if only:
+                    break
+                while len(text) < left:
+                    left -= len(text)
                     text.clear()
-                length = f.tell() - at - len(unpacker.unused_data)
+                    if not more(CHUNK):
+                        raise EOFError(f"{path} ends within a record")
+                del text[:left]
+            if not length:
+                length = f.tell() - at - len(unpacker.unused_data) if packed else size - at
             at += length
 
 
@@ -175,8 +198,10 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         source, root = _open(self.path)
-        files = source.get_file_info(fs.FileSelector(root)) if source.get_file_info(root).type == fs.FileType.Directory else source.get_file_info([root])
-        return [InputPartition(f.path) for f in files if f.path.endswith(".warc.gz") and f.size]
+        if source.get_file_info(root).type != fs.FileType.Directory:
+            return [InputPartition(root)]
+        files = source.get_file_info(fs.FileSelector(root))
+        return [InputPartition(f.path) for f in files if f.path.endswith((".warc.gz", ".warc")) and f.size]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         source, _ = _open(self.path)
@@ -230,7 +255,7 @@ class WarcSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of a .warc.gz file or of a folder of them, with the columns of SCHEMA.
+    """The records of a WARC file, or of the .warc.gz and .warc files of a folder, with the columns of SCHEMA.
 
     ``payload`` is null for revisits, and for all records without ``payloads``. Turns on
     filter pushdown for Python data sources in the session.

@@ -1,5 +1,6 @@
 """Corpus operators against plain evaluations of the same rules, on small and odd rows."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -165,6 +166,29 @@ def test_archives_come_back_whole(spark, tmp_path_factory):
     }
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    def record(kind, content_type, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    long = b"y" * 200_000
+    records = [
+        record("warcinfo", "application/warc-fields", b"software: none\r\n"),
+        record("conversion", "text/plain", b"first\r\n\r\nsecond"),
+        record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + long),
+        record("resource", "text/plain", b"last"),
+    ]
+    want = [("conversion", b"first\r\n\r\nsecond"), ("resource", b"last"), ("response", long), ("warcinfo", b"software: none\r\n")]
+    whole = b"".join(records)
+    files = {"one.warc.gz": gzip.compress(whole), "many.warc.gz": b"".join(map(gzip.compress, records)), "plain.warc": whole}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+        read = warc.read_warc(spark, f"file://{tmp_path}/{name}").collect()
+        assert sorted((r.record_type, bytes(r.payload)) for r in read) == want
+        assert all(r.payload_length == len(r.payload) for r in read)
+    assert warc.read_warc(spark, f"file://{tmp_path}", payloads=False).where("record_type = 'resource'").count() == 3
+
+
 def test_shards_are_level_and_slots_have_no_gaps(spark, docs):
     table = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 97).cast("int")).alias("text"))
     placed = sharding.shard_documents(table).toPandas()
