@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions import has_title_tags, links_of, title_of
+from linkrank.functions import cut_title, has_title_tags, links_of, title_of
 
 # The link-count table marks the row that counts non-empty lines with a null
 # title and a null link.
@@ -78,7 +78,7 @@ def spread_lines(corpus: DataFrame) -> DataFrame:
     return corpus.repartition(cores)
 
 
-def link_counts(corpus: DataFrame) -> DataFrame:
+def link_counts(corpus: DataFrame, with_titles: bool = False) -> DataFrame:
     """``(title, link, cnt)``: occurrences of each link per title, plus the page count.
 
     This is the one pass over the corpus that the ranking pipeline needs. Every
@@ -86,11 +86,17 @@ def link_counts(corpus: DataFrame) -> DataFrame:
     link of its titled page; the grouped count is partially aggregated before
     the shuffle, so a title or link that repeats across many lines costs at most
     one row per task. The marker group's ``cnt`` is the page count N.
+
+    ``with_titles`` adds a row with a null link for every title, so that pages
+    without links are known from the same pass.
     """
     lines = spread_lines(drop_empty_lines(corpus.select("value"))).select(
         title_of("value").alias("title"), "value"
     )
     marker = F.array(F.struct(_no_title().alias("title"), _no_title().alias("link")))
+    if with_titles:
+        named = F.array(F.struct("title", _no_title().alias("link")))
+        marker = F.when(F.col("title") == "", marker).otherwise(F.concat(marker, named))
     links = F.when(F.col("title") == "", F.array().cast("array<string>")).otherwise(links_of("value"))
     pairs = F.concat(
         marker,
@@ -111,5 +117,10 @@ def page_count_of(link_counts_df: DataFrame) -> int:
 
 
 def links_only(link_counts_df: DataFrame) -> DataFrame:
-    """The link rows of a link-count table, without the page-count marker."""
-    return link_counts_df.where(F.col("title").isNotNull())
+    """The link rows of a link-count table, without the rows that mark the page count and titles."""
+    return link_counts_df.where(F.col("link").isNotNull())
+
+
+def titles_of(link_counts_df: DataFrame) -> DataFrame:
+    """``(title)``: the distinct titles of a link-count table, cut at their first tab."""
+    return link_counts_df.where(F.col("title").isNotNull()).select(cut_title("title").alias("title")).distinct()

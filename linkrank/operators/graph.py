@@ -308,14 +308,15 @@ def setup_rank_state(graph_lines: DataFrame, page_count: int) -> DataFrame:
     """``(title, rank, targets)``: the initial state of a saved link graph.
 
     ``graph_lines`` holds ``title\\t[link, link]`` lines in ``value``. Title:
-    the text before the first tab. With exactly one tab, targets are the text
-    after it with brackets deleted, trimmed, spaces deleted and split on commas
-    (trailing empty pieces dropped); with more tabs the list is empty. Every
-    vertex starts at ``1.0 / page_count``.
+    the text before the first tab. Tabs at the end of a line are dropped. With
+    exactly one tab left, targets are the text after it with brackets deleted,
+    trimmed, spaces deleted and split on commas (trailing empty pieces dropped);
+    with more tabs the list is empty, and a line with none left makes the query
+    fail. Every vertex starts at ``1.0 / page_count``.
     """
     if page_count < 1:
         raise ValueError(f"page count must be at least 1, got {page_count}")
-    v = F.col("value")
+    v = F.rtrim(F.col("value"), F.lit("\t"))
     tabs = F.size(F.split(v, "\t", -1)) - 1
     rest = F.substring(v, F.instr(v, "\t") + 1, F.length(v))
     cleaned = F.translate(strip_controls(F.translate(rest, "[]", "")), " ", "")

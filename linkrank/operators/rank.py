@@ -217,17 +217,12 @@ def prepare_graph(
     )
 
 
-def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
-    """One round on ``state(title, deg, rank)``; returns the same shape.
+def arriving(prepared: PreparedGraph, unit: DataFrame) -> DataFrame:
+    """``(title, inflow)``: what reaches each vertex when every link of ``src`` carries ``unit``.
 
-    ``state`` keeps the vertex partitioning (it comes out of the left join
-    with the vertex table), so joining it to the edges moves neither side.
+    ``unit`` is ``(src, unit)``. A small state is broadcast to the edges; otherwise both
+    sides are merged in the partitioning and order that they already have.
     """
-    unit = state.where(F.col("deg") > 0).select(
-        F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
-    )
-    # A state of measured small size is broadcast to the edges. Otherwise both
-    # sides are merged in the partitioning and order that they already have.
     small = prepared.broadcast_state
     shares = prepared.edges.join(F.broadcast(unit) if small else unit.hint("merge"), "src").select(
         "dst", (F.col("m") * F.col("unit")).alias("share")
@@ -239,7 +234,19 @@ def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFram
                 "dst", (F.col("m") * F.col("unit")).alias("share")
             )
         )
-    inflow = shares.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
+    return shares.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
+
+
+def _step(prepared: PreparedGraph, state: DataFrame, damping: float) -> DataFrame:
+    """One round on ``state(title, deg, rank)``; returns the same shape.
+
+    ``state`` keeps the vertex partitioning (it comes out of the left join
+    with the vertex table), so joining it to the edges moves neither side.
+    """
+    unit = state.where(F.col("deg") > 0).select(
+        F.col("title").alias("src"), (F.col("rank") / F.col("deg")).alias("unit")
+    )
+    inflow = arriving(prepared, unit)
     # The inflow comes out of its aggregation hash-partitioned by target, like
     # the vertex table by title, so this join needs no exchange either way.
     return prepared.vertices.join(inflow.hint("merge"), "title", "left").select(

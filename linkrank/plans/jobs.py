@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from linkrank.operators.corpus import bad_lines, count_pages, good_lines, link_counts
 from linkrank.operators.graph import link_graph_from_counts, setup_rank_state
 from linkrank.operators.rank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, sort_ranks, validate_parameters
+from linkrank.operators.revisions import latest_revisions
 from linkrank.plans.pipeline import Ranked, next_state, rank_corpus, rank_targets
 from linkrank.sources.fs import exists, new_scratch_dir, remove_own_tree
 from linkrank.sources.text import (
     read_corpus,
     read_lines,
     read_rank_state,
+    write_lines,
     write_link_graph,
     write_rank_state,
     write_ranking,
@@ -81,6 +83,12 @@ def count_pages_job(spark: SparkSession, corpus: Corpus) -> int:
     return int(count_pages(_corpus(spark, corpus)).first()["n"])
 
 
+def latest_revisions_job(spark: SparkSession, corpus: Corpus, output_path: str) -> None:
+    """Write the newest line of every title, as a corpus that all other jobs read."""
+    refuse_existing(spark, output_path)
+    write_lines(latest_revisions(_corpus(spark, corpus)).select("value"), output_path)
+
+
 def setup_rank_state_job(
     spark: SparkSession, graph_paths: str | list[str], page_count: int, output_path: str
 ) -> None:
@@ -215,6 +223,7 @@ __all__ = [
     "Ranked",
     "build_link_graph_job",
     "count_pages_job",
+    "latest_revisions_job",
     "quarantine_table",
     "rank_corpus_job",
     "rank_link_graph_job",

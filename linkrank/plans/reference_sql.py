@@ -93,12 +93,13 @@ er AS (SELECT src, dst, deg, rank FROM e WHERE dst IN (SELECT title FROM v))"""
 def _setup_ctes() -> str:
     """CTEs v (title, targets, deg) over graph_lines with rank 1/n."""
     return f"""
+trimmed AS (SELECT rtrim(value, chr(9)) AS value FROM graph_lines),
 g AS (
   SELECT split_part(value, chr(9), 1) AS title,
          len(string_split(value, chr(9))) - 1 AS tabs,
          regexp_replace(replace(regexp_replace(translate(substr(value, strpos(value, chr(9)) + 1), '[]', ''),
                                                {_TRIM}, '', 'g'), ' ', ''), ',+$', '') AS s
-  FROM graph_lines),
+  FROM trimmed),
 v AS (
   SELECT title, CASE WHEN tabs <> 1 OR s = '' THEN []::VARCHAR[] ELSE string_split(s, ',') END AS targets
   FROM g),
@@ -193,6 +194,79 @@ SELECT title, rank FROM {last} ORDER BY rank DESC, title"""
 
 RANK_LINK_GRAPH = _rank_link_graph()
 
+# Pages by name, and which page leads to which.
+_NETWORK = f"""{_corpus_ctes()},
+pages AS (SELECT DISTINCT split_part(title, chr(9), 1) AS title FROM titled WHERE title <> ''),
+names AS (SELECT title, translate(title, ' []', '') AS name FROM pages),
+leads AS (SELECT DISTINCT e.src, n.title AS dst FROM e JOIN names n ON n.name = e.dst)"""
+
+CLICK_DISTANCE = f"""WITH RECURSIVE {_NETWORK},
+walk AS (
+  SELECT title, 0 AS clicks FROM pages WHERE title = 'Main_Page'
+  UNION
+  SELECT l.dst, w.clicks + 1 FROM walk w JOIN leads l ON l.src = w.title WHERE w.clicks < 60)
+SELECT title, min(clicks)::INTEGER AS clicks FROM pages LEFT JOIN walk USING (title) GROUP BY title"""
+
+PAGE_LINK_AUDIT = f"""WITH {_NETWORK}
+SELECT p.title, v.title IS NOT NULL AS ranked, coalesce(v.deg, 0)::BIGINT AS links_out,
+       (SELECT count(*) FROM leads l WHERE l.dst = p.title AND l.src <> p.title) AS linked_from
+FROM pages p LEFT JOIN v ON v.title = p.title"""
+
+LINK_GROUPS = f"""WITH RECURSIVE {_NETWORK},
+reach AS (
+  SELECT title AS src, title AS dst FROM pages
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN leads l ON l.src = r.dst),
+both_ways AS (SELECT a.src AS title, a.dst AS mate FROM reach a JOIN reach b ON b.src = a.dst AND b.dst = a.src),
+placed AS (SELECT title, min(mate) AS group_title, count(*) AS pages FROM both_ways GROUP BY title),
+leaving AS (
+  SELECT DISTINCT a.group_title FROM leads l JOIN placed a ON a.title = l.src JOIN placed b ON b.title = l.dst
+  WHERE a.group_title <> b.group_title)
+SELECT title, group_title, pages, group_title NOT IN (SELECT group_title FROM leaving) AS closed FROM placed"""
+
+_TIMED = r"""timed AS (
+  SELECT title, value, regexp_matches(value, '(?s)<timestamp>.*?</timestamp>') AS dated,
+         regexp_extract(value, '(?s)<timestamp>(.*?)</timestamp>', 1) AS time
+  FROM titled WHERE title <> '')"""
+
+LATEST_REVISIONS = f"""WITH {_corpus_ctes()},
+{_TIMED}
+SELECT DISTINCT title, value FROM timed
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY dated DESC, time DESC, value DESC) = 1"""
+
+LINK_HISTORY = f"""WITH {_corpus_ctes()},
+{_TIMED},
+revisions AS (
+  SELECT title, time, row_number() OVER w AS nth, lead(time) OVER w AS next_time
+  FROM (SELECT DISTINCT title, time FROM timed) WINDOW w AS (PARTITION BY title ORDER BY time)),
+held AS (
+  SELECT DISTINCT title, time, unnest(list_filter(list_transform(regexp_extract_all(value, {_LINK}),
+           lambda m: regexp_replace(replace(replace(m, '[[', ''), ']]', ''), {_TRIM}, '', 'g')),
+           lambda x: x <> '')) AS link
+  FROM timed),
+runs AS (
+  SELECT title, link, time, next_time, nth - row_number() OVER (PARTITION BY title, link ORDER BY nth) AS run
+  FROM held JOIN revisions USING (title, time))
+SELECT title, link, min(time) AS added, CASE WHEN count(next_time) = count(*) THEN max(next_time) END AS removed
+FROM runs GROUP BY title, link, run"""
+
+TOP_BACKLINKS = f"""WITH ranked AS ({RANK_CORPUS}), {_corpus_ctes()},
+shares AS (
+  SELECT er.dst AS title, er.src AS linked_from, count(*) * any_value(r.rank) / any_value(er.deg) AS share
+  FROM er JOIN ranked r ON r.title = er.src GROUP BY er.dst, er.src)
+SELECT title, linked_from, share FROM shares
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY round(share, 9) DESC, linked_from) <= 3"""
+
+SUGGEST_LINK_FIXES = f"""WITH {_NETWORK},
+missing AS (SELECT dst AS target, count(*) AS links FROM e WHERE dst NOT IN (SELECT name FROM names) GROUP BY dst),
+pairs AS (
+  SELECT target, title, links, target AS a, name AS b, length(target) AS la, length(name) AS lb
+  FROM missing JOIN names ON abs(length(target) - length(name)) <= 1)
+SELECT target, title AS suggestion, links FROM pairs
+WHERE len(list_filter(range(0, greatest(la, lb)::BIGINT), lambda i:
+        substr(a, 1, i::BIGINT) = substr(b, 1, i::BIGINT)
+        AND substr(a, i + 1 + (la >= lb)::INTEGER) = substr(b, i + 1 + (lb >= la)::INTEGER))) > 0"""
+
 # Query name -> the statement that states its result.
 BY_QUERY: dict[str, str] = {
     "extract_titles": EXTRACT_TITLES,
@@ -227,4 +301,11 @@ BY_QUERY: dict[str, str] = {
     "read_link_graph": READ_LINK_GRAPH,
     "setup_rank_state": SETUP_RANK_STATE,
     "rank_link_graph": RANK_LINK_GRAPH,
+    "click_distance": CLICK_DISTANCE,
+    "page_link_audit": PAGE_LINK_AUDIT,
+    "link_groups": LINK_GROUPS,
+    "latest_revisions": LATEST_REVISIONS,
+    "link_history": LINK_HISTORY,
+    "top_backlinks": TOP_BACKLINKS,
+    "suggest_link_fixes": SUGGEST_LINK_FIXES,
 }

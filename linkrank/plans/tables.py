@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import corpus as corpus_ops
 from linkrank.operators import graph as graph_ops
+from linkrank.operators import network, revisions
 from linkrank.functions import cut_title
 from linkrank.operators.corpus import link_counts, links_only, page_count_of
 from linkrank.operators.graph import link_graph_from_counts
@@ -27,6 +28,8 @@ from linkrank.operators.rank import init_ranks as seed_ranks
 from linkrank.plans import jobs
 from linkrank.plans.merge import merge_link_graphs_job
 from linkrank.plans.pipeline import rank_corpus
+from linkrank.plans.redirects import rank_with_redirects_job
+from linkrank.plans.settled import update_ranking_job
 from linkrank.plans.restartable import rank_corpus_restartable_job
 from linkrank.sources.fs import new_scratch_dir
 from linkrank.sources import text as text_io
@@ -227,11 +230,6 @@ def merge_link_graphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ranking(spark, out)
 
 
-def rank_corpus_with_saved_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank the corpus together with the saved link graph: the same merge, under the corpus's name."""
-    return merge_link_graphs(spark, tables_dir)
-
-
 # ---------------------------------------------------------------------------
 # Saved rank state
 
@@ -292,3 +290,57 @@ def sort_rank_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ranking(spark, out)
 
 
+# ---------------------------------------------------------------------------
+# The network of pages and its history
+
+
+def click_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks from the main page to every page: ``(title, clicks)``."""
+    return network.click_distance(network.page_network(_wiki_corpus(spark, tables_dir)))
+
+
+def page_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links into and out of every page: ``(title, ranked, links_out, linked_from)``."""
+    return network.link_audit(network.page_network(_wiki_corpus(spark, tables_dir)))
+
+
+def link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that all lead to one another: ``(title, group_title, pages, closed)``."""
+    return network.link_groups(network.page_network(_wiki_corpus(spark, tables_dir)))
+
+
+def link_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each page sits in the net of links: ``(title, neighbours, core)``."""
+    return network.link_cores(network.page_network(_wiki_corpus(spark, tables_dir)))
+
+
+def latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest line of every title, written as a corpus and read back: ``(title, value)``."""
+    out = _out(spark, "latest")
+    jobs.latest_revisions_job(spark, _wiki_corpus(spark, tables_dir), out)
+    return corpus_ops.extract_titles(read_lines(spark, out))
+
+
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each link was added and removed: ``(title, link, added, removed)``."""
+    return revisions.link_history(_wiki_corpus(spark, tables_dir))
+
+
+def rank_with_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking by current links with redirects followed, written and read back in order."""
+    out = _out(spark, "ranking")
+    rank_with_redirects_job(spark, _wiki_corpus(spark, tables_dir), out)
+    return read_ranking(spark, out)
+
+
+def update_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The settled ranking of the earlier dumps, updated when the latest ones land: ``(title, rank)``."""
+    lines = wiki_lines(spark, tables_dir)
+    latest = lines.agg(F.max("loaded_at").alias("latest"))
+    earlier = lines.join(F.broadcast(latest), F.col("loaded_at") < F.col("latest")).select("value")
+    saved, out = None, _out(spark, "settled")
+    if not corpus_ops.drop_empty_lines(earlier).isEmpty():
+        saved = _out(spark, "settled-before")
+        update_ranking_job(spark, earlier, saved)
+    update_ranking_job(spark, lines.select("value"), out, saved)
+    return spark.read.parquet(out)

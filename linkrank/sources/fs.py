@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -83,3 +85,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder name under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/linkrank-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder name under the checkpoint folder; what was written there goes at the end."""
+    path = new_scratch_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_own_tree(spark, path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table at ``path`` and read it back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

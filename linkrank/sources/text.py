@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import (
@@ -33,6 +33,25 @@ def _entries(paths: str | list[str] | tuple[str, ...]) -> list[str]:
     return [p for p in paths if p]
 
 
+def input_files(spark: SparkSession, paths: str | list[str] | tuple[str, ...]) -> list[str]:
+    """The entries of an input list, each one as a path of its own that Spark reads as it is."""
+    entries = _entries(paths)
+    if not entries:
+        raise ValueError("no input paths given")
+    return [path for entry in entries for path in without_partition_folders(spark, entry)]
+
+
+def path_below(folder: str, path: str = "_metadata.file_path") -> Column:
+    """The path of the file that a row was read from, without ``folder`` and the slash after it.
+
+    ``path`` is the column that holds it as a URL, as Spark gives it.
+    """
+    plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    top = f"{folder.rstrip('/')}/"
+    inside = F.instr(plain, top) if folder else F.lit(0)
+    return F.when(inside > 0, F.substring(plain, inside + len(top), F.length(plain))).otherwise(plain)
+
+
 def read_lines(spark: SparkSession, paths: str | list[str] | tuple[str, ...]) -> DataFrame:
     """Lines of text files as ``value``: files, folders and globs, as a union.
 
@@ -43,11 +62,7 @@ def read_lines(spark: SparkSession, paths: str | list[str] | tuple[str, ...]) ->
     that keeps repeats: a file listed twice, or matched by two entries, contributes
     its lines twice. Folders named ``key=value`` are read like any other.
     """
-    entries = _entries(paths)
-    if not entries:
-        raise ValueError("no input paths given")
-    plain = [path for entry in entries for path in without_partition_folders(spark, entry)]
-    return spark.read.option("lineSep", "\n").text(plain).select("value")
+    return spark.read.option("lineSep", "\n").text(input_files(spark, paths)).select("value")
 
 
 def read_corpus(spark: SparkSession, paths: str | list[str] | tuple[str, ...]) -> DataFrame:

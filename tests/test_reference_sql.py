@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from linkrank.plans import tables
+from linkrank.plans import reports, tables
 from linkrank.plans.reference_sql import BY_QUERY
 
 TABLES = ["wiki_lines", "upload_lines", "graph_lines", "state_lines"]
@@ -37,6 +37,13 @@ QUERIES = {
     "read_link_graph": tables.read_link_graph,
     "setup_rank_state": tables.setup_rank_state,
     "rank_link_graph": tables.rank_link_graph,
+    "click_distance": tables.click_distance,
+    "page_link_audit": tables.page_link_audit,
+    "link_groups": tables.link_groups,
+    "latest_revisions": tables.latest_revisions,
+    "link_history": tables.link_history,
+    "top_backlinks": reports.top_backlinks_table,
+    "suggest_link_fixes": reports.link_fixes_table,
 }
 
 
@@ -72,7 +79,8 @@ def test_query_matches_reference_sql(spark, duck, data_root, name):
 
 
 ODD_QUERIES = ["extract_titles", "build_link_graph", "normalize_targets", "check_corpus", "read_rank_state",
-               "setup_rank_state", "rank_corpus"]
+               "setup_rank_state", "rank_corpus", "click_distance", "page_link_audit", "latest_revisions",
+               "link_history", "suggest_link_fixes"]
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
