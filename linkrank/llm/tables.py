@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.anomalies import judge_documents
 from linkrank.llm.bpe import decoder, encoder, read_ranks
+from linkrank.llm.clusters import cluster_vectors
 from linkrank.llm.jaccard import group_duplicates
+from linkrank.llm.lines import remove_common_lines
 from linkrank.llm.mixing import plan_mix
 from linkrank.llm.passages import mark_repeats
 from linkrank.llm.quality import score_quality
@@ -17,6 +19,7 @@ from linkrank.llm.shared import read_table
 from linkrank.llm.sharding import shard_documents
 from linkrank.llm.substrings import remove_repeated_strings
 from linkrank.llm.warc import archive_pages, archived_pages
+from linkrank.llm.whitening import whiten
 from linkrank.sources.fs import new_scratch_dir
 
 
@@ -96,3 +99,20 @@ def document_tokens(spark: SparkSession, sf_dir: str, rank_file: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decoder(ranks)("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps when lines that many documents share are cut, as counts and a digest."""
+    cut = remove_common_lines(read_table(spark, sf_dir, "documents"))
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cut.select("doc_id", F.col("lines_before").alias("n_lines"), F.col("lines_dropped").alias("n_dropped"), kept)
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of each embedding, with its distance and the inertia."""
+    return cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of each embedding along the main components, whitened."""
+    return whiten(read_table(spark, sf_dir, "embeddings"))
