@@ -1,20 +1,24 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word 5-grams.
 
 The overlaps of all documents are the product of the document by n-gram incidence matrix
-with its transpose. It is taken in blocks, first on few columns: a pair that is similar
-enough must share a number of the columns that are rarest for both, which follows from
-their sizes. Pairs that cannot share so many, or whose sizes alone rule the similarity
-out, are discarded; the others get their whole overlap counted. Documents with equal sets
-are one row of the matrix, and pairs inside a component that is already linked are not
-formed, so large groups of copies cost little.
+with its transpose. It is taken in blocks: only documents that share some of their rarest
+columns come together, since similar ones must, as follows from their sizes. First each
+document is compared with a few others of its columns, which joins up most copies. Then the
+blocks of those that are not joined up yet are multiplied, and pairs below the wanted
+similarity are discarded where they are counted. Documents with equal sets are one row of the
+matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
@@ -33,6 +37,12 @@ SHARED_PERCENT = 5
 CENTRES = 6
 #: Columns are counted in a table of 2 ** BUCKET_BITS buckets, whatever the size of the corpus.
 BUCKET_BITS = 20
+#: Sets, and n-grams in them, that one block of the last product holds about.
+BLOCK_SETS, BLOCK_CELLS = 512, 1 << 20
+#: Columns that more sets than this have are multiplied as a dense block of so many columns.
+FEW, BLOCK_COLUMNS = 16, 2048
+#: The hash of a longer word is not taken from running sums, since those can be equal for words built to that end.
+LONG_WORD = 32
 IS_SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE, np.uint8))
 WEIGHTS = mixed(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -48,6 +58,8 @@ def shingles(text: str | None) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     words = stretch_hashes(running_sums(data), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        words[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
     length = min(WORDS, len(words))
     grams = np.full(len(words) - length + 1, np.uint64(length))
     for k in range(length):
@@ -153,33 +165,92 @@ def similar_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return overlap.where(100 * F.col("overlap") >= PERCENT * union).select("a", "b")
 
 
-def open_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b, size_a, size_b) of different components that can still be similar.
+def block_pairs(placed: DataFrame) -> DataFrame:
+    """Sets that may still be similar to one of another component, by blocks: (family, i, j, node, root).
 
     ``placed`` has (column, node, size, root). Of the columns that two similar sets must
     share, the rarest has all the others behind it in both sets, when each set's columns
-    are ordered by how many sets have them. So a pair is only formed at columns with
-    enough others behind them, and lines that many sets share form few pairs.
+    are ordered by how many sets have them. So the most common columns bring no sets together.
+    Columns with the same first set are one family: copies of a text share most of their
+    columns and meet in few families. The sets of a family are dealt into blocks, and every
+    two blocks are a task's worth of work, however large the family.
     """
     spread = placed.groupBy(F.col("column").alias("of")).agg(
         F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("sets")
     )
     still_open = placed.join(spread.where("x != y"), F.col("column") == F.col("of"))
     most_common_first = Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("column"))
-    still_open = still_open.select(
-        "column", "node", "size", "root", (F.row_number().over(most_common_first) - 1).alias("behind")
-    )
-    cells = saved(still_open, "open-columns")
-    one, other = (cells.select("column", *(F.col(c).alias(f"{c}_{n}") for c in cells.columns[1:])) for n in "ab")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    return (
-        one.join(other, "column")
-        .where("root_a < root_b")
-        .where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
-        .where(F.least("behind_a", "behind_b") >= must_share(size_a, size_b) - 1)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
-        .distinct()
+    still_open = still_open.withColumn("behind", F.row_number().over(most_common_first) - 1)
+    cells = saved(still_open.where(F.col("behind") >= F.floor(F.col("size") * SHARED_PERCENT / 100)).select("column", "node", "size", "root"), "open-columns")
+    family = cells.groupBy(F.col("column").alias("of")).agg(F.min("node").alias("family"))
+    members = cells.join(family, F.col("column") == F.col("of")).select("family", "node", "size", "root").distinct()
+    members = saved(members, "families")
+    about = members.groupBy(F.col("family").alias("of")).agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("sets"), F.sum("size").alias("cells")
     )
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("cells") / BLOCK_CELLS)).cast("int")
+    about = about.where("x != y").select("of", blocks.alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int"), F.col("other")
+    dealt = members.join(about, F.col("family") == F.col("of")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select("family", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "node", "root")
+
+
+def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections: the product of the sets' incidence matrix with its transpose.
+
+    Columns that few sets have add to single entries; the others are multiplied in blocks.
+    """
+    n = len(sets)
+    rows, cells = np.repeat(np.arange(n), [len(s) for s in sets]), np.concatenate(sets)
+    order = np.argsort(cells, kind="stable")
+    rows, cells = rows[order], cells[order]
+    first = np.concatenate([[True], cells[1:] != cells[:-1]])
+    column = np.cumsum(first) - 1
+    held_by = np.bincount(column)[column]
+    counts = np.zeros(n * n, np.int64)
+    few = (held_by > 1) & (held_by <= FEW)
+    few_rows, few_columns = rows[few], column[few]
+    for apart in range(1, min(FEW, len(few_rows))):
+        same = few_columns[apart:] == few_columns[:-apart]
+        if not same.any():
+            break
+        counts += np.bincount(few_rows[:-apart][same] * n + few_rows[apart:][same], minlength=n * n)
+    counts = counts.reshape(n, n)
+    counts += counts.T
+    many_rows, many_columns = rows[held_by > FEW], np.unique(column[held_by > FEW], return_inverse=True)[1]
+    for start in range(0, int(many_columns.max(initial=-1)) + 1, BLOCK_COLUMNS):
+        part = (many_columns >= start) & (many_columns < start + BLOCK_COLUMNS)
+        incidence = np.zeros((n, BLOCK_COLUMNS), np.float32)
+        incidence[many_rows[part], many_columns[part] - start] = 1
+        counts += (incidence @ incidence.T).astype(np.int64)
+    return counts
+
+
+def joined_sets(roots: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, the first one that links of similar sets lead it to; links within a component are left out."""
+    sizes = np.array([len(s) for s in sets])
+    overlap = overlap_counts(sets)
+    linked = (100 * overlap >= PERCENT * (sizes[:, None] + sizes - overlap)) & (roots[:, None] != roots)
+    first = np.arange(len(sets))
+    while linked.any():
+        now = np.minimum(first, np.where(linked, first, len(sets)).min(axis=1))
+        if (now == first).all():
+            break
+        first = now
+    return first
+
+
+def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that join up the similar sets of each two blocks; rows come sorted by blocks."""
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+    for _, group in groupby(rows, key=itemgetter(0, 1, 2)):
+        _, _, _, nodes, roots, members = zip(*group, strict=True)
+        if len(set(roots)) > 1:
+            first = joined_sets(np.array(roots), [np.frombuffer(m, np.uint64) for m in members])
+            joined = np.flatnonzero(first != np.arange(len(first)))
+            if len(joined):
+                node = np.array(nodes)
+                yield pa.RecordBatch.from_arrays([pa.array(node[joined]), pa.array(node[first[joined]])], ["a", "b"])
 
 
 def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -206,9 +277,10 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     near = near.where(F.col("count") * CENTRES >= must_share(size_a, size_b)).drop("count")
     roots = connected_components(similar_pairs(near, members))
 
-    # Then all pairs that are not joined up yet.
+    # Then all sets that are not joined up yet, in blocks.
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = similar_pairs(open_pairs(placed), members)
+    blocks = block_pairs(placed).join(members, "node").select("family", "i", "j", "node", "root", "members")
+    rest = blocks.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(_link_blocks, "a bigint, b bigint")
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
 
