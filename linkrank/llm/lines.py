@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
-from linkrank.llm.shared import saved, text_key
+from linkrank.llm.shared import saved, saved_at, text_key
+from linkrank.sources.fs import remove_own_tree
 
 #: Shorter lines are never removed.
 LEAST_CHARS = 40
@@ -131,7 +132,7 @@ def remove_common_lines(docs: DataFrame) -> DataFrame:
     text count as one document and all come back; documents without an id rank below others.
     """
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line_digests("text").alias("digests"))
-    lines = saved(keyed.where(F.octet_length("digests") > 0), "line-digests")
+    lines, path = saved_at(keyed.where(F.octet_length("digests") > 0), "line-digests")
     again = docs.sparkSession.sparkContext.broadcast(repeat_filter(lines))
 
     @F.pandas_udf(ArrayType(BinaryType()))
@@ -144,8 +145,11 @@ def remove_common_lines(docs: DataFrame) -> DataFrame:
 
     place = F.struct(F.col("doc_id").isNotNull().alias("has_id"), "doc_id", "text_key").alias("place")
     found = saved(lines.select(place, F.explode(suspects("digests")).alias("line")).distinct(), "suspected-lines")
+    remove_own_tree(docs.sparkSession, path)
     common = found.groupBy(F.col("line").alias("of")).agg(F.max("place").alias("last"), F.count("*").alias("n"))
-    dropped = found.join(common.where(F.col("n") >= LEAST_DOCUMENTS), F.col("line") == F.col("of")).where("place != last")
+    # Joined as a table of its own, so that the documents of one very common line can be split up.
+    common = saved(common.where(F.col("n") >= LEAST_DOCUMENTS).select("of", "last"), "common-lines")
+    dropped = found.join(common, F.col("line") == F.col("of")).where("place != last")
     dropped = dropped.groupBy(F.col("place").alias("__place")).agg(F.collect_list("line").alias("__gone"))
     own_place = F.struct(F.col("doc_id").isNotNull(), F.col("doc_id"), text_key(F.col("text")))
     joined = docs.withColumn("__of", own_place).join(dropped, F.col("__of") == F.col("__place"), "left")
