@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType
 
@@ -36,6 +36,8 @@ SURROUNDINGS = ArrayType(
 FEWEST_WORDS = 5
 #: So many equal words at the end of two sentences are a passage, whatever stands before them.
 TAIL_WORDS = 12
+#: Shorter stretches of repeated text stay, such as single sentences that many texts use, unless they are the whole text.
+LEAST_WORDS = 30
 
 
 def _hash(words: list[str], kind: bytes) -> int:
@@ -118,7 +120,7 @@ def _words_before(text: str, at: int) -> Iterator[tuple[int, str]]:
         yield at, text[at:end].lower()
 
 
-def spans_to_cut(text: str, found: list[dict]) -> list[dict] | None:
+def spans_to_cut(text: str, found: list[dict], least_words: int) -> list[dict] | None:
     """Each run with the equal words around it, in order and without overlaps."""
     wide = []
     for r in found:
@@ -139,7 +141,20 @@ def spans_to_cut(text: str, found: list[dict]) -> list[dict] | None:
         if end > done:
             out.append({"start": max(start, done), "end": end, "kept_in": kept_in})
             done = end
-    return out or None
+    return long_enough(text, out, least_words) or None
+
+
+def long_enough(text: str, spans: list[dict], least_words: int) -> list[dict]:
+    """The spans that make up stretches of so many words or more, or the whole text."""
+    out, stretch = [], []
+    for span, following in zip(spans, [*spans[1:], None], strict=True):
+        stretch.append(span)
+        if following is None or following["start"] > span["end"]:
+            cut = text[stretch[0]["start"] : span["end"]]
+            if len(cut.split()) >= least_words or len(cut.strip()) == len(text.strip()):
+                out += stretch
+            stretch = []
+    return out
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -218,50 +233,53 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     return runs.join(around, same).groupBy("doc_id", "text_key").agg(F.collect_list(run).alias("runs"))
 
 
-def _cutter(id_type: DataType):
-    """The spans to cut from each text, given its runs; null where there are none."""
+def _cutter(id_type: DataType, least_words: int) -> Callable[..., Column]:
+    """A column function: a text and its runs to the text that is left and the spans cut from it; nulls where there are none."""
 
-    def spans(text: pd.Series, runs: pd.Series) -> pd.Series:
-        found = [None if r is None else spans_to_cut(t, r) for t, r in zip(text, runs, strict=True)]
-        return pd.Series(found, dtype=object)
+    def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for whole, found in zip(text, runs, strict=True):
+            spans = None if found is None else spans_to_cut(whole, found, least_words)
+            rows.append((None if spans is None else without(whole, spans), spans))
+        return pd.DataFrame(rows, columns=["left", "spans"])
 
-    return F.pandas_udf(spans, f"array<struct<start:int,end:int,kept_in:{id_type.simpleString()}>>")
+    # Spark computes such a column once, where it would repeat others for a filter on them.
+    schema = f"left string, spans array<struct<start:int,end:int,kept_in:{id_type.simpleString()}>>"
+    return F.pandas_udf(cut, schema).asNondeterministic()
 
 
-@F.pandas_udf(StringType())
-def without(text: pd.Series, removed: pd.Series) -> pd.Series:
+def without(text: str, spans: list[dict]) -> str:
     """The text that is left when the spans (in order, not overlapping) are cut out."""
+    starts = [0, *(s["end"] for s in spans)]
+    ends = [*(s["start"] for s in spans), len(text)]
+    return "".join(text[a:b] for a, b in zip(starts, ends, strict=True))
+
+
+def _cut(docs: DataFrame, least_words: int) -> DataFrame:
+    """``docs`` with ``__cut``: the text that is left and the spans cut out."""
+    found = find_repeats(docs)
+    repeats = found.select(F.struct(F.col("doc_id").alias("in_id"), F.col("text_key").alias("in_text")).alias("__of"), F.col("runs").alias("__runs"))
+    marked = with_key(docs).join(repeats, F.col("__key") == F.col("__of"), "left").dropDuplicates(["__key"])
+    return marked.withColumn("__cut", _cutter(docs.schema["doc_id"].dataType, least_words)("text", "__runs"))
 
-    def cut(whole: str | None, spans: list[dict] | None) -> str | None:
-        if whole is None or spans is None or not len(spans):
-            return whole
-        starts = [0, *(s["end"] for s in spans)]
-        ends = [*(s["start"] for s in spans), len(whole)]
-        return "".join(whole[a:b] for a, b in zip(starts, ends, strict=True))
 
-    return pd.Series(map(cut, text, removed), dtype=object)
+def _with_text_left(docs: DataFrame) -> list[Column]:
+    return [F.coalesce("__cut.left", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
 
 
-def mark_repeats(docs: DataFrame) -> DataFrame:
+def mark_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """All columns of ``docs``, the text without its repeats, and ``removed_spans``.
 
     ``removed_spans`` lists start, end and kept_in of every cut, in characters of the
-    original text; it is null where nothing was cut. Rows that repeat both id and text are
-    one document and come back once.
+    original text; it is null where nothing was cut. ``chars_before`` is the length of that
+    text. Repeated stretches of fewer than ``least_words`` words stay, unless they are the
+    whole text. Rows that repeat both id and text are one document and come back once.
     """
-    found = find_repeats(docs)
-    repeats = found.select(F.struct(F.col("doc_id").alias("in_id"), F.col("text_key").alias("in_text")).alias("__of"), F.col("runs").alias("__runs"))
-    marked = with_key(docs).join(repeats, F.col("__key") == F.col("__of"), "left").dropDuplicates(["__key"])
-    marked = marked.withColumn("removed_spans", _cutter(docs.schema["doc_id"].dataType)("text", "__runs"))
-    left = without(F.col("text"), F.col("removed_spans"))
-    return marked.select(
-        *[left.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        "removed_spans",
-        F.length("text").alias("chars_before"),
-    )
+    spans, before = F.col("__cut.spans").alias("removed_spans"), F.length("text").alias("chars_before")
+    return _cut(docs, least_words).select(*_with_text_left(docs), spans, before)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The columns of ``docs`` with repeated passages cut out; texts of which nothing is left go."""
-    marked = mark_repeats(docs)
-    return marked.where(F.col("removed_spans").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)
+    something = F.col("__cut.left").isNull() | F.col("__cut.left").rlike(r"\S")
+    return _cut(docs, least_words).where(something).select(*_with_text_left(docs))

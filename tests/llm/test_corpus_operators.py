@@ -129,7 +129,7 @@ def test_mix_reaches_its_targets(spark, docs):
 def test_passages_stay_where_they_come_first(spark, docs):
     shared = "This sentence stands in several documents. So. It keeps its first place only."
     rows = [(1, f"First own words are here today. {shared}"), (2, f"Second own words are here now.  {shared.upper()}"), (3, "So.")]
-    found = {r.doc_id: r for r in passages.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r.doc_id: r for r in passages.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string"), least_words=1).collect()}
     assert found[1].removed_spans is None and found[3].text == "So."
     assert found[2].text == "Second own words are here now.  "
     assert "".join(rows[1][1][s.start : s.end] for s in found[2].removed_spans) == shared.upper()
@@ -146,7 +146,7 @@ def test_passages_go_whole_from_within_lines(spark):
         (3, f"other words before {many} and others after"),
         (4, f"Short. {prose(23, 14)} No. {prose(24, 8)} Nothing else"),
     ]
-    found = {r.doc_id: r for r in passages.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r.doc_id: r for r in passages.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string"), least_words=1).collect()}
     assert found[1].removed_spans is None
     assert found[2].text == "some words before and words after"
     assert found[3].text == "other words before and others after"
