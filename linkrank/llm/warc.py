@@ -89,9 +89,11 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in pairs if k}
 
 
-def read_records(source: fs.FileSystem, path: str, wanted, payloads: bool) -> Iterator[tuple]:
+def read_records(source: fs.FileSystem, path: str, wanted, payloads: bool, check: bool = False) -> Iterator[tuple]:
     """Rows of SCHEMA for the records of a file, plain or gzip, whose headers ``wanted`` accepts.
 
+    With ``check``, payloads are read and held against their digests, but not returned.
+
     A gzip member may hold any number of records. Members without a skip length (from other
     writers) are inflated to find their end.
     """
@@ -147,12 +149,16 @@ def read_records(source: fs.FileSystem, path: str, wanted, payloads: bool) -> It
                         del text[:taken]
                         left -= taken
                     payload = None
-                    if payloads and not revisit:
+                    if (payloads or check) and not revisit:
                         while len(text) < left and more(0):
                             pass
                         if len(text) < left:
                             raise EOFError(f"{path} ends within a record")
                         payload = bytes(text[:left])
+                    if check and payload is not None:
+                        if payload_digest(payload) != row["payload_digest"]:
+                            raise ValueError(f"{path} holds a damaged payload in record {row['record_id']}")
+                        payload = None
                     yield (*row.values(), int(declared) if declared and revisit else left, payload)
                 if only:
                     break
@@ -185,7 +191,8 @@ def _accepts(filters: list[Filter], row: dict[str, str | None]) -> bool:
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
-        self.payloads = options.get("payload", "true").lower() != "false"
+        self.payloads = options.get("payload", "true").lower() == "true"
+        self.check = options.get("payload", "true").lower() == "check"
         self.filters: list[Filter] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
@@ -199,13 +206,15 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         source, root = _open(self.path)
         if source.get_file_info(root).type != fs.FileType.Directory:
-            return [InputPartition(root)]
+            return [InputPartition(root)]  # a missing file fails when it is read
         files = source.get_file_info(fs.FileSelector(root))
         return [InputPartition(f.path) for f in files if f.path.endswith((".warc.gz", ".warc")) and f.size]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        if partition is None:  # Spark asks so where there is no file
+            return iter(())
         source, _ = _open(self.path)
-        return read_records(source, partition.value, lambda row: _accepts(self.filters, row), self.payloads)
+        return read_records(source, partition.value, lambda row: _accepts(self.filters, row), self.payloads, self.check)
 
 
 @dataclass
@@ -229,8 +238,9 @@ class WarcWriter(DataSourceWriter):
         return Written(path)
 
     def commit(self, messages: list) -> None:
-        source, _ = _open(self.path)
-        for m in messages:
+        source, root = _open(self.path)
+        source.create_dir(root)  # an archive without records is an empty folder
+        for m in filter(None, messages):
             source.move(m.path, m.path.removesuffix(".part"))
 
     def abort(self, messages: list) -> None:
@@ -254,15 +264,16 @@ class WarcSource(DataSource):
         return WarcWriter(self.options["path"])
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True, check: bool = False) -> DataFrame:
     """The records of a WARC file, or of the .warc.gz and .warc files of a folder, with the columns of SCHEMA.
 
-    ``payload`` is null for revisits, and for all records without ``payloads``. Turns on
-    filter pushdown for Python data sources in the session.
+    ``payload`` is null for revisits, and for all records without ``payloads``. ``check``
+    reads the payloads without returning them, and fails where one doesn't have the SHA-1
+    digest that its header gives. Turns on filter pushdown for Python data sources in the session.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").option("payload", str(payloads).lower()).load(path)
+    return spark.read.format("warc").option("payload", "check" if check else str(payloads).lower()).load(path)
 
 
 def page_records(pages: DataFrame, revisit_from: int = 0) -> DataFrame:
@@ -295,12 +306,15 @@ def archive_pages(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """What an archive of pages holds, from headers alone: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    """What an archive of pages holds: page_id, payload_bytes, payload_digest, record_type, refers_to.
+
+    Every stored payload is read and checked; a damaged one makes the query fail.
+    """
 
     def page(column: str):
         return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
-    return read_warc(spark, path, payloads=False).select(
+    return read_warc(spark, path, check=True).select(
         page("record_id").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
