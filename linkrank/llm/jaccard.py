@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.rolling import mixed, running_sums, stretch_hashes
-from linkrank.llm.shared import WHITE_SPACE, rows_of, saved, saved_at, text_key
-from linkrank.sources.fs import remove_own_tree
+from linkrank.llm.shared import WHITE_SPACE, rows_of, saved, text_key
+from linkrank.sources.fs import scratch_dir, stored
 
 WORDS = 5
 #: Two documents are linked when 100 * overlap >= PERCENT * union.
@@ -131,18 +131,16 @@ def set_columns(docs: DataFrame, counts: np.ndarray) -> Callable[[Column], Colum
     return columns
 
 
-def shared_columns(sets: DataFrame) -> DataFrame:
+def shared_columns(sets: DataFrame, work: str) -> DataFrame:
     """(column, node, size) of the columns that meet in several sets, for sets that share enough of them."""
     cells = sets.select("node", "size", F.explode("columns").alias("column"))
     often = cells.groupBy(F.col("column").alias("of")).count().where("count > 1").select("of")
-    met, path = saved_at(cells.join(often, F.col("column") == F.col("of")).drop("of").distinct(), "shared-columns")
+    met = stored(cells.join(often, F.col("column") == F.col("of")).drop("of").distinct(), f"{work}/shared-columns")
     joint = met.groupBy(F.col("column").alias("of")).agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
     met = met.join(joint.select("of"), F.col("column") == F.col("of"), "left_semi")
     busy = met.groupBy(F.col("node").alias("busy")).agg(F.count("*").alias("n"), F.first("size").alias("size"))
     busy = busy.where(F.col("n") >= 1 + F.floor(F.col("size") * SHARED_PERCENT / 100)).select("busy")
-    kept = saved(met.join(busy, F.col("node") == F.col("busy"), "left_semi"), "busy-columns")
-    remove_own_tree(met.sparkSession, path)
-    return kept
+    return stored(met.join(busy, F.col("node") == F.col("busy"), "left_semi"), f"{work}/busy-columns")
 
 
 def must_share(size_a: Column, size_b: Column) -> Column:
@@ -165,7 +163,7 @@ def similar_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return overlap.where(100 * F.col("overlap") >= PERCENT * union).select("a", "b")
 
 
-def block_pairs(placed: DataFrame) -> DataFrame:
+def block_pairs(placed: DataFrame, work: str) -> DataFrame:
     """Sets that may still be similar to one of another component, by blocks: (family, i, j, node, root).
 
     ``placed`` has (column, node, size, root). Of the columns that two similar sets must
@@ -181,10 +179,10 @@ def block_pairs(placed: DataFrame) -> DataFrame:
     still_open = placed.join(spread.where("x != y"), F.col("column") == F.col("of"))
     most_common_first = Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("column"))
     still_open = still_open.withColumn("behind", F.row_number().over(most_common_first) - 1)
-    cells = saved(still_open.where(F.col("behind") >= F.floor(F.col("size") * SHARED_PERCENT / 100)).select("column", "node", "size", "root"), "open-columns")
+    cells = stored(still_open.where(F.col("behind") >= F.floor(F.col("size") * SHARED_PERCENT / 100)).select("column", "node", "size", "root"), f"{work}/open-columns")
     family = cells.groupBy(F.col("column").alias("of")).agg(F.min("node").alias("family"))
     members = cells.join(family, F.col("column") == F.col("of")).select("family", "node", "size", "root").distinct()
-    members = saved(members, "families")
+    members = stored(members, f"{work}/families")
     about = members.groupBy(F.col("family").alias("of")).agg(
         F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("sets"), F.sum("size").alias("cells")
     )
@@ -253,16 +251,17 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(node[joined]), pa.array(node[first[joined]])], ["a", "b"])
 
 
-def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def link_sets(docs: DataFrame, sets: DataFrame, work: str) -> DataFrame:
     """Components of the distinct sets: (node, root), for linked sets only.
 
-    ``sets`` has (doc_id, text_key, node, size, columns), where a node is a set's hash.
+    ``sets`` has (doc_id, text_key, node, size, columns), where a node is a set's hash. Tables
+    in the folder ``work`` are not needed afterwards.
     """
-    met = shared_columns(sets)
+    met = shared_columns(sets, work)
     busy = met.select("node").distinct()
     chosen = sets.join(busy, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("d"))
     texts = rows_of(docs.select("doc_id", "text"), chosen.select("d.doc_id", "d.text_key", "node"), "node")
-    members = saved(texts.select("node", whole_sets("text").alias("members")), "set-members")
+    members = stored(texts.select("node", whole_sets("text").alias("members")), f"{work}/set-members")
 
     # First each set against a few random members of its columns: enough to join up most copies.
     centres = [F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k))) for k in range(CENTRES)]
@@ -279,7 +278,7 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     # Then all sets that are not joined up yet, in blocks.
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    blocks = block_pairs(placed).join(members, "node").select("family", "i", "j", "node", "root", "members")
+    blocks = block_pairs(placed, work).join(members, "node").select("family", "i", "j", "node", "root", "members")
     rest = blocks.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(_link_blocks, "a bigint, b bigint")
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
@@ -294,11 +293,13 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     """
     columns = set_columns(docs, column_counts(docs))
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), columns(F.col("text")).alias("s"))
-    sets = saved(keyed.select("doc_id", "text_key", F.col("s.hash").alias("node"), "s.size", "s.columns"), "sets")
-    roots = link_sets(docs, sets.where("size > 0"))
+    with scratch_dir(docs.sparkSession, "similar-sets") as work:
+        sets = stored(keyed.select("doc_id", "text_key", F.col("s.hash").alias("node"), "s.size", "s.columns"), f"{work}/sets")
+        roots = link_sets(docs, sets.where("size > 0"), work)
+        sets = saved(sets.drop("columns"), "set-sizes")
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     alone = F.when(F.col("size") == 0, row)  # keeps empty texts apart
-    placed = sets.drop("columns").join(roots, "node", "left")
+    placed = sets.join(roots, "node", "left")
     placed = placed.select("doc_id", "text_key", "size", F.struct(F.coalesce("root", "node"), alone).alias("group"))
     firsts = placed.groupBy(F.col("group").alias("of")).agg(F.min(row).alias("first"))
     return placed.join(firsts, F.col("group").eqNullSafe(F.col("of"))).select(

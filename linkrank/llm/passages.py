@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType
 
-from linkrank.llm.shared import saved, text_key
+from linkrank.llm.shared import saved, saved_at, text_key
+from linkrank.sources.fs import remove_own_tree
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 WORD = re.compile(r"\s*(\S+)\s*")
@@ -174,7 +175,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("text != ''").select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     cut = texts.select("doc_id", "text_key", unit_columns("text").alias("u"))
     unit = F.explode(F.arrays_zip("u.start", "u.end", "u.tail", "u.whole")).alias("unit")
-    found = saved(cut.select("doc_id", "text_key", unit).select("doc_id", "text_key", "unit.*"), "text-units")
+    found, units_path = saved_at(cut.select("doc_id", "text_key", unit).select("doc_id", "text_key", "unit.*"), "text-units")
 
     order = [F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start", "end"]
     place = F.struct(*order)
@@ -185,7 +186,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .select("of_tail", F.col("first").dropFields("whole").alias("first"), F.col("first.whole").alias("first_whole"))
     )
     later = found.join(firsts, F.col("tail") == F.col("of_tail")).where(place != F.col("first")).drop("of_tail")
-    later = saved(later, "text-repeats")
+    later, later_path = saved_at(later, "text-repeats")
+    remove_own_tree(docs.sparkSession, units_path)
     # Of sentences that share only their last words with the first one, some equal each other.
     equal = (
         later.where("whole != first_whole")
@@ -212,6 +214,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .select("doc_id", "text_key", "run.start", "run.end", "run.kept"),
         "text-runs",
     )
+    remove_own_tree(docs.sparkSession, later_path)
 
     places = runs.groupBy(F.col("kept.doc_id").alias("in_id"), F.col("kept.text_key").alias("in_text")).agg(
         F.collect_set(F.struct("kept.start", "kept.end")).alias("places")
