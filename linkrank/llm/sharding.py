@@ -1,9 +1,11 @@
 """Place documents on shards by a consistent-hash ring with bounded loads.
 
+A load is a document's bytes, or one for every document.
+
 Every shard owns many points (virtual nodes) on a ring. A document goes to the next
 point clockwise from its own hash. A shard that has reached its bound takes no more:
-what is left goes on clockwise to the next shard with room. So no shard exceeds the
-bound, and few documents move when shards come or go.
+what is left goes on clockwise to the next shard with room. So the shards stay level,
+and few documents move when shards come or go.
 """
 
 from __future__ import annotations
@@ -31,16 +33,16 @@ def ring(n_shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
 
 
 def fill_ring(
-    totals: Sequence[tuple[int, int]], n_shards: int, virtual_nodes: int, bound: int
+    totals: Sequence[tuple[int, int]], bounds: Sequence[int], virtual_nodes: int
 ) -> list[tuple[int, int, int]]:
-    """Share out the cells: (cell, first byte of the stretch within the cell, shard).
+    """Share out the cells: (cell, start of the stretch within the cell's load, shard).
 
-    ``totals`` has (cell, bytes) in ring order. First each shard takes its own cells, up
-    to ``bound`` bytes; then each stretch that overflowed goes on clockwise.
+    ``totals`` has (cell, load) in ring order. First each shard takes its own cells, up
+    to its bound; then each stretch that overflowed goes on clockwise.
     """
-    nodes = ring(n_shards, virtual_nodes)
+    nodes = ring(len(bounds), virtual_nodes)
     points = [p for p, _ in nodes]
-    room = [bound] * n_shards
+    room = list(bounds)
     placed, overflow = [], []
     for cell, size in totals:
         node = bisect_left(points, cell) % len(nodes)
@@ -64,12 +66,15 @@ def fill_ring(
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int = 16, virtual_nodes: int = 64, load_factor: float = 1.002
+    docs: DataFrame, n_shards: int = 16, virtual_nodes: int = 64, load_factor: float = 1.002, level: str = "bytes"
 ) -> DataFrame:
     """Put every row of ``docs`` (doc_id, text) on a shard: doc_id, size, text_crc32, shard, slot.
 
-    ``size`` is the text's UTF-8 bytes plus 1. No shard holds more than ``load_factor``
-    times the mean, but for half of a document that crosses a bound. ``slot`` counts a
+    ``size`` is the text's UTF-8 bytes plus 1. With ``level`` "rows", the shards' row counts
+    are at most one apart, whatever the rows hold. With "bytes", a shard's sizes add up to
+    ``load_factor`` times the mean at most, but for documents that cross the end of a
+    stretch: half of each may lie beyond. That is level only where a shard holds many
+    documents and none is large against it. ``slot`` counts a
     shard's rows from 0 without gaps. A null text counts as an empty one; rows without an
     id are placed by their text. An empty table gives no rows.
     """
@@ -84,19 +89,24 @@ def shard_documents(
         ).withColumn("cell", F.pmod("place", F.lit(CELLS)).cast("int")),
         "shard-sizes",
     )
-    totals = [tuple(r) for r in sized.groupBy("cell").agg(F.sum("size")).orderBy("cell").collect()]
-    bound = int(load_factor * sum(n for _, n in totals) / n_shards) + 1
+    load = F.lit(1) if level == "rows" else F.col("size")
+    totals = [tuple(r) for r in sized.groupBy("cell").agg(F.sum(load)).orderBy("cell").collect()]
+    everything = sum(n for _, n in totals)
+    if level == "rows":
+        bounds = [(everything + shard) // n_shards for shard in range(n_shards)]
+    else:
+        bounds = [int(load_factor * everything / n_shards) + 1] * n_shards
     stretches = sized.sparkSession.createDataFrame(
-        fill_ring(totals, n_shards, virtual_nodes, bound), "of_cell int, start long, shard int"
+        fill_ring(totals, bounds, virtual_nodes), "of_cell int, start long, shard int"
     )
     by_cell = stretches.groupBy("of_cell").agg(F.sort_array(F.collect_list(F.struct("start", "shard"))).alias("parts"))
 
     order = Window.partitionBy("cell").orderBy("place", "doc_id", "text_crc32", "size")
-    begin = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    begin = F.sum(load).over(order.rowsBetween(Window.unboundedPreceding, 0)) - load
     placed = (
         sized.withColumns({"begin": begin, "row": F.row_number().over(order)})
         .join(F.broadcast(by_cell), F.col("cell") == F.col("of_cell"))
-        .withColumn("part", F.expr("element_at(filter(parts, p -> p.start <= begin + size / 2), -1)"))
+        .withColumn("part", F.element_at(F.filter("parts", lambda p: p["start"] <= F.col("begin") + load / 2), -1))
         .select("doc_id", "size", "text_crc32", "cell", "row", "part")
     )
     placed = saved(placed, "shard-rows")

@@ -77,12 +77,12 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shard and slot of each document; the shards hold nearly equal bytes."""
-    return shard_documents(read_table(spark, sf_dir, "documents")).select(
+    """Shard and slot of each document; the shards' row counts are at most one apart."""
+    return shard_documents(read_table(spark, sf_dir, "documents"), level="rows").select(
         "doc_id",
         "size",
         "text_crc32",
-        F.lit("bytes").alias("law"),
+        F.lit("rows").alias("law"),
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
