@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from linkrank.llm.shared import WHITE_SPACE, saved
+from linkrank.llm.shared import WHITE_SPACE, lowest_hashes, saved
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
@@ -170,8 +170,10 @@ def judge_documents(
     base_failed = (F.col("n_words") < FEWEST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     known = labels.where("quality is not null").select(F.col("doc_id").alias("labelled_id"), "quality")
     labelled = counted.where(~base_failed).join(known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
+    counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
     picked = [
-        labelled.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample).toPandas() for q in (1, 0)
+        lowest_hashes(labelled.where(F.col("quality") == q), "doc_id", counts.get(q, 0), sample, *COUNTS).toPandas()
+        for q in (1, 0)
     ]
     rare = picked[1].head(int(np.ceil(rare_share * len(picked[0]))))
     forest = spark.sparkContext.broadcast(

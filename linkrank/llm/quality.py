@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from linkrank.llm.shared import lowest_hashes
+
 TRIGRAMS = 4096
 SPECTRUM = 16
 #: Documents compared at a time.
@@ -101,13 +103,12 @@ def learn_quality(
     lowest hashes of doc_id. Null labels, and labels of unknown documents, are passed
     over. Returns None if nothing is left to learn from.
     """
-    chosen = (
+    known = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .select(F.col("doc_id").alias("labelled_id"), "quality")
         .join(docs.select(F.col("doc_id").alias("labelled_id")).distinct(), "labelled_id", "left_semi")
-        .orderBy(F.xxhash64("labelled_id"), "labelled_id", "quality")
-        .limit(sample)
     )
+    chosen = lowest_hashes(known, "labelled_id", known.count(), sample, "labelled_id", "quality")
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))

@@ -41,6 +41,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def lowest_hashes(rows: DataFrame, key: str, count: int, sample: int, *ties: str) -> DataFrame:
+    """A sample of ``rows``, the same for the same rows: those with the ``sample`` lowest hashes of ``key``.
+
+    ``count`` is the number of rows. Hashes that can't be among the lowest are dropped
+    where the rows lie, so that all partitions together send little more than the sample.
+    """
+    share = min(1.0, 1.5 * sample / max(count, 1))
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return rows.where(F.xxhash64(key) <= highest).orderBy(F.xxhash64(key), *ties).limit(sample)
+
+
 def text_key(text: Column) -> Column:
     """Tells rows apart that share an id, or have none, but differ in text."""
     return F.xxhash64(text)
