@@ -27,8 +27,8 @@ LENGTH = 100
 GRAM = 24
 #: Bytes that get one transform, and that are merged at a time.
 SHARD, BATCH = 1 << 19, 2 << 20
-#: A hash with more different stretches than this is too much for one merge; its strings are grouped one by one.
-MOST_STRETCHES = 30_000
+#: A hash whose different stretches hold more bytes than this is too much for one merge; its strings are grouped one by one.
+MOST_BYTES = 4 << 20
 #: Never part of UTF-8 text.
 SEPARATOR = b"\xff"
 LAST_ID = (1 << 63) - 1
@@ -123,27 +123,27 @@ def repeated_in(batch: pd.DataFrame) -> list[list[dict]]:
     return found
 
 
-def _merge_by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stretches sorted by key, in batches that hold whole keys."""
+def _whole_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches sorted by key, in parts of about BATCH bytes that hold whole keys."""
+    waiting: pd.DataFrame | None = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+        part = (rows["piece"].str.len().cumsum() // BATCH).groupby(rows["key"]).transform("first")
+        last = part == part.iloc[-1]  # its key may go on in the next batch
+        for _, whole in rows[~last].groupby(part[~last]):
+            yield whole.reset_index(drop=True)
+        waiting = rows[last].reset_index(drop=True)
+    if waiting is not None:
+        yield waiting
 
-    def judged(rows: pd.DataFrame) -> pd.DataFrame:
-        judged = rows[["doc_id", "text_key"]].assign(spans=repeated_in(rows))
-        return judged[judged["spans"].str.len() > 0]
 
-    waiting: list[pd.DataFrame] = []
-    size = 0
-    for batch in batches:
-        waiting.append(batch)
-        size += int(batch["piece"].str.len().sum())
-        if size >= BATCH:
-            rows = pd.concat(waiting, ignore_index=True)
-            last = rows["key"] == rows["key"].iloc[-1]
-            if not last.all():
-                yield judged(rows[~last].reset_index(drop=True))
-            waiting = [rows[last]]
-            size = int(waiting[0]["piece"].str.len().sum())
-    if waiting and sum(map(len, waiting)):
-        yield judged(pd.concat(waiting, ignore_index=True))
+def _merge_by_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The spans to remove from stretches sorted by key."""
+    for rows in _whole_keys(batches):
+        judged = rows[["doc_id", "text_key"]].assign(spans=repeated_in(rows))
+        yield judged[judged["spans"].str.len() > 0]
 
 
 def find_repeated_strings(texts: DataFrame) -> DataFrame:
@@ -169,8 +169,9 @@ def find_repeated_strings(texts: DataFrame) -> DataFrame:
     )
     later = later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    shared = distinct.groupBy("key").agg(F.count("*").alias("stretches")).join(repeated, "key").where("stretches > 1 OR inner")
-    unsure = distinct.join(shared, "key").select("key", "first.*", (F.col("stretches") > MOST_STRETCHES).alias("crowded"))
+    n_bytes = F.sum((F.col("first.end") - F.col("first.start")).cast("long")).alias("bytes")
+    shared = distinct.groupBy("key").agg(F.count("*").alias("stretches"), n_bytes).join(repeated, "key").where("stretches > 1 OR inner")
+    unsure = distinct.join(shared, "key").select("key", "first.*", (F.col("bytes") > MOST_BYTES).alias("crowded"))
     few = _with_pieces(texts, unsure.where("NOT crowded")).repartition("key").sortWithinPartitions("key")
     merged = few.mapInPandas(_merge_by_key, f"doc_id long, text_key long, spans {SPANS.simpleString()}")
     return merged.union(_group_strings(_with_pieces(texts, unsure.where("crowded")))).union(later).groupBy("doc_id", "text_key").agg(

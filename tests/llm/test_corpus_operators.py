@@ -68,7 +68,7 @@ def test_repeated_strings_go_from_all_but_the_first(docs, spark, monkeypatch):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     want = plain(rows)
     assert {r.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(table).collect()} == want
-    monkeypatch.setattr(substrings, "MOST_STRETCHES", 0)  # every string by itself
+    monkeypatch.setattr(substrings, "MOST_BYTES", 0)  # every string by itself
     assert {r.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(table).collect()} == want
     odd = substrings.remove_repeated_strings(docs).collect()
     assert len(odd) == len(ROWS)
