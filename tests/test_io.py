@@ -169,3 +169,38 @@ def test_saved_graph_is_merged_with_the_corpus_graph(spark, tmp_dir):
     ranks = {r.title: r.rank for r in merge_link_graphs(spark, tmp_dir).collect()}
     want = exact_rounds({"A": ["B", "C", "B"], "B": ["A"]}, Fraction(1, 2), 10, Fraction(85, 100))
     assert ranks == pytest.approx({t: float(v) for t, v in want.items()}, rel=1e-12)
+
+
+def test_pages_are_counted_over_all_files(spark, tmp_dir):
+    write_file(f"{tmp_dir}/in/a.txt", [*CLOSED, "", " "])
+    write_file(f"{tmp_dir}/in/b.txt.gz", ["", CLOSED[0]], compress=True)
+    assert jobs.count_pages_job(spark, f"{tmp_dir}/in") == len(CLOSED) + 2
+    assert jobs.count_pages_job(spark, [f"{tmp_dir}/in/b.txt.gz"] * 2) == 2
+    assert jobs.count_pages_job(spark, spark.createDataFrame([], "value string")) == 0
+
+
+def test_saved_graph_and_stopped_ranking_end_like_a_whole_run(spark, tmp_dir):
+    from fractions import Fraction
+
+    from tests.test_rank_properties import exact_rounds
+
+    write_file(f"{tmp_dir}/g/part-r-00000", ["A\t[B, C]", "B\t[C]", "C\t[A]", "D\t[C, Missing]"])
+    targets = {"A": ["B", "C"], "B": ["C"], "C": ["A"], "D": ["C", "Missing"]}
+
+    def ranks(path):
+        return {r.title: r.rank for r in read_ranking(spark, path).collect()}
+
+    def want(page_count):
+        exact = exact_rounds(targets, Fraction(1, page_count), 4, Fraction(85, 100))
+        return pytest.approx({t: float(v) for t, v in exact.items()}, rel=1e-12)
+
+    jobs.rank_link_graph_job(spark, f"{tmp_dir}/g", f"{tmp_dir}/whole", iterations=4)
+    assert ranks(f"{tmp_dir}/whole") == want(4)
+    jobs.rank_link_graph_job(spark, f"{tmp_dir}/g", f"{tmp_dir}/counted", iterations=4, page_count=10)
+    assert ranks(f"{tmp_dir}/counted") == want(10)
+    jobs.setup_rank_state_job(spark, f"{tmp_dir}/g", 4, f"{tmp_dir}/s0")
+    jobs.rank_round_job(spark, f"{tmp_dir}/s0", f"{tmp_dir}/s1")
+    jobs.resume_ranking_job(spark, f"{tmp_dir}/s1", f"{tmp_dir}/resumed", remaining_rounds=3)
+    assert ranks(f"{tmp_dir}/resumed") == want(4)
+    with pytest.raises(FileExistsError):
+        jobs.resume_ranking_job(spark, f"{tmp_dir}/s1", f"{tmp_dir}/resumed", remaining_rounds=3)
