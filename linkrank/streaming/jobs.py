@@ -97,12 +97,13 @@ def extract_links_stream(
     output_path: str,
     checkpoint_location: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Append a row per link occurrence of each arriving line to ``output_path``.
 
     Lines are independent, so this is a stateless append stream; the file
-    sink's commit log makes a restart neither lose nor repeat rows. A line
+    sink's commit log makes a restart neither lose nor repeat rows. Files that
+    have landed by a trigger are read together, so that they share all cores. A line
     without title tags fails the query.
     """
     links = extract_links(corpus_stream(spark, landing_dir, max_files_per_trigger))

@@ -45,6 +45,17 @@ def test_link_stream_appends_every_occurrence(spark, tmp_dir):
     assert got == want
 
 
+def test_link_stream_reads_files_that_landed_together_in_one_trigger(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/landing")
+    for i, lines in enumerate(DUMPS):
+        with open(f"{tmp_dir}/landing/dump-{i}.txt", "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+    query = extract_links_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ck", {"availableNow": True})
+    query.awaitTermination()
+    assert os.listdir(f"{tmp_dir}/ck/commits").count("0") == 1 and "1" not in os.listdir(f"{tmp_dir}/ck/commits")
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == extract_links(corpus(spark, all_lines())).count()
+
+
 def test_page_count_stream_keeps_running_total(spark, tmp_dir):
     out = land_and_run(tmp_dir, lambda l, o, c: count_pages_stream(spark, l, o, c, {"availableNow": True}))
     assert spark.read.parquet(latest_snapshot(spark, out)).first()["n"] == sum(1 for x in all_lines() if x)
