@@ -1,11 +1,13 @@
 """Streaming jobs over dump files landing one at a time."""
 
+import glob
 import os
 import shutil
 
 from linkrank.operators.corpus import extract_links
 from linkrank.plans.pipeline import rank_corpus
 from linkrank.streaming.jobs import (
+    _snapshot_path,
     count_pages_stream,
     extract_links_stream,
     latest_snapshot,
@@ -68,6 +70,19 @@ def test_link_graph_stream_merges_titles_across_dumps(spark, tmp_dir):
     assert graph["A"] == sorted(["B", "C", "B", "B", "A", "Sink", "Ghost", "D"])
 
 
+def test_link_graph_stream_saves_only_changed_counts(spark, tmp_dir):
+    land_and_run(tmp_dir, lambda l, o, c: link_graph_stream(spark, l, o, c, {"availableNow": True}))
+    assert glob.glob(f"{tmp_dir}/ck/state/**/*.changelog", recursive=True)
+
+
+def test_a_finished_snapshot_is_found_in_any_folder(spark, tmp_dir):
+    out = f"{tmp_dir}/out{{a,b}}[1]*"
+    assert _snapshot_path(spark, out, 3) is not None
+    spark.range(1).write.parquet(_snapshot_path(spark, out, 3))
+    assert _snapshot_path(spark, out, 3) is None
+    assert _snapshot_path(spark, out, 4) is not None
+
+
 def test_rerank_stream_publishes_the_full_ranking(spark, tmp_dir):
     out = land_and_run(tmp_dir, lambda l, o, c: rerank_stream(spark, l, o, c, trigger={"availableNow": True}))
     got = [(r.title, r.rank) for r in read_published_ranking(spark, out).collect()]
