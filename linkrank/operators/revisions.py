@@ -48,6 +48,18 @@ def numbered(rows: DataFrame, work: str, *order: str) -> DataFrame:
     )
 
 
+def dated_links(corpus: DataFrame) -> DataFrame:
+    """``(title, time, link)``: the links of every titled line with its time, or a null link if it has none.
+
+    The time is read before the links are listed: next to the explode, it would be looked for
+    again in the whole line for each link.
+    """
+    lines = extract_titles(corpus.select("value")).select(
+        "title", F.coalesce(time_of("value"), F.lit("")).alias("time"), links_of("value").alias("links")
+    )
+    return lines.select("title", "time", F.explode_outer("links").alias("link"))
+
+
 def link_history(corpus: DataFrame) -> DataFrame:
     """``(title, link, added, removed)``: one row for each unbroken run of revisions with a link.
 
@@ -59,10 +71,7 @@ def link_history(corpus: DataFrame) -> DataFrame:
     """
     spark = corpus.sparkSession
     with scratch_dir(spark, "history") as work:
-        held = extract_titles(corpus.select("value")).select(
-            "title", F.coalesce(time_of("value"), F.lit("")).alias("time"), F.explode_outer(links_of("value")).alias("link")
-        )
-        held = stored(held.distinct(), f"{work}/held")
+        held = stored(dated_links(corpus).distinct(), f"{work}/held")
         revisions = stored(numbered(held.select("title", "time").distinct(), f"{work}/times", "title", "time"), f"{work}/revisions")
         following = revisions.select("title", (F.col("at") - 1).alias("at"), F.col("time").alias("next_time"))
         placed = held.where("link is not null").join(revisions, ["title", "time"]).select("title", "link", "at")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from linkrank.operators.revisions import latest_revisions, link_history
+from linkrank.operators.revisions import dated_links, latest_revisions, link_history
 from linkrank.operators.spelling import LONG, near_titles
 from linkrank.plans.jobs import latest_revisions_job
 from linkrank.plans.redirects import rank_with_redirects_job
@@ -40,6 +40,14 @@ def test_links_come_and_go(spark):
     assert set(map(tuple, link_history(corpus(spark, lines + lines[:3])).collect())) == expected
 
 
+def test_the_time_of_a_line_is_read_once_and_not_for_each_link(spark, capsys):
+    dated = dated_links(corpus(spark, [revision("T", 1, "[[a]][[b]]"), revision("U", 2, "")]))
+    assert sorted(map(str, map(tuple, dated.collect()))) == ["('T', '1', 'a')", "('T', '1', 'b')", "('U', '2', None)"]
+    dated.explain()
+    above, below = capsys.readouterr().out.split("Generate explode", 1)
+    assert "<timestamp>" in below and "<timestamp>" not in above
+
+
 def one_edit(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
