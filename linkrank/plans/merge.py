@@ -9,11 +9,13 @@ theirs. The page count N is the number of distinct titles. Ranking then
 follows the usual ten damped rounds.
 
 The merge never gathers a title's targets into one row: each line is exploded
-into edges and the edges of equal titles meet in the grouped edge table.
+into edges and the edges of equal titles meet in the grouped edge table. That table
+is kept, since titles, degrees and links are all read from it.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,16 @@ def merged_rank_graph(graphs: list[DataFrame]) -> RankGraph:
     for g in graphs[1:]:
         lines = lines.unionByName(g.select("value"))
     targets = setup_rank_state(lines, 1).select("title", "targets")
-    vertices = targets.groupBy("title").agg(F.sum(F.size("targets")).cast("long").alias("deg"))
-    edges = (
-        targets.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
+    # A line without targets keeps its title by a row without ``dst``.
+    found = (
+        targets.select(F.col("title").alias("src"), F.explode_outer("targets").alias("dst"))
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("m"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return RankGraph(vertices=vertices, edges=edges)
+    degree = F.sum(F.when(F.col("dst").isNotNull(), F.col("m")).otherwise(0)).alias("deg")
+    vertices = found.groupBy(F.col("src").alias("title")).agg(degree)
+    return RankGraph(vertices=vertices, edges=found.where("dst is not null"), held=(found,))
 
 
 def merge_link_graphs_job(
