@@ -30,25 +30,36 @@ def _halves(text: Column, length: Column) -> Column:
     return F.array(*(_key(F.concat_ws("\t", F.lit(side), length, part), HALF) for side, part in (("start", start), ("end", end))))
 
 
+def _spread(texts: DataFrame, text: str, keys: Column) -> DataFrame:
+    """``(<text>_hash, key, place)``: a row of numbers for each key of each text."""
+    return texts.select(F.xxhash64(text).alias(f"{text}_hash"), keys.alias("keys")).select(f"{text}_hash", F.inline("keys"))
+
+
 def near_titles(targets: DataFrame, pages: DataFrame) -> DataFrame:
     """``(target, title)``: titles whose name is exactly one edit away from the target.
 
     A name is a title without spaces and brackets; an edit inserts, deletes or replaces one
     character. Two texts one edit apart agree once a letter is left out of one of them, or of
     both at the same place. Long ones share their first or second half. So each text gives a
-    few keys, equal keys meet, and no two texts are compared without a reason.
+    few keys, equal keys meet, and no two texts are compared without a reason. Keys travel with
+    a hash of their text; the texts themselves join the few pairs that are found.
     """
     none = F.array().cast("array<struct<key:bigint,place:int>>")
     name, target = F.col("name"), F.col("target")
-    names = pages.select(target_text("title").alias("name")).distinct()
+    named = pages.select("title", target_text("title").alias("name"))
+    names = named.select("name").distinct()
     length = F.length(name)
-    names = names.select("name", F.explode(F.when(length < LONG, _left_out(name)).otherwise(_halves(name, length))).alias("n"))
+    name_keys = F.when(length < LONG, _left_out(name)).otherwise(_halves(name, length))
+    names = _spread(names, "name", name_keys).select("name_hash", "key", F.col("place").alias("name_place"))
     length = F.length(target)
     long_keys = F.flatten(F.array(*(F.when(length + d >= LONG, _halves(target, length + d)).otherwise(none) for d in (-1, 0, 1))))
     keys = F.concat(F.when(length <= LONG, _left_out(target)).otherwise(none), long_keys)
-    wanted = targets.select("target").distinct().select("target", F.explode(keys).alias("t"))
-    same_place = (F.col("t.place") == F.col("n.place")) & (F.col("t.place") != WHOLE)
-    one_whole = (F.col("t.place") == WHOLE) != (F.col("n.place") == WHOLE)
-    near = wanted.join(names, (F.col("t.key") == F.col("n.key")) & (same_place | one_whole))
-    near = near.where(F.levenshtein("target", "name", 1) == 1).select("target", "name").distinct()
-    return near.join(pages.select("title", target_text("title").alias("name")), "name").select("target", "title")
+    texts = targets.select("target").distinct()
+    wanted = _spread(texts, "target", keys)
+    same_place = (F.col("place") == F.col("name_place")) & (F.col("place") != WHOLE)
+    one_whole = (F.col("place") == WHOLE) != (F.col("name_place") == WHOLE)
+    # Merged, since a table of names that looks small gives many times its size in keys.
+    near = wanted.join(names.hint("merge"), "key").where(same_place | one_whole).select("target_hash", "name_hash").distinct()
+    near = near.join(texts.withColumn("target_hash", F.xxhash64("target")), "target_hash")
+    near = near.join(named.withColumn("name_hash", F.xxhash64("name")), "name_hash")
+    return near.where(F.levenshtein("target", "name", 1) == 1).select("target", "title")

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import re
 
 import pytest
 
@@ -66,6 +67,14 @@ def test_every_title_one_edit_away_is_found(spark):
     assert sorted(map(tuple, found.collect())) == expected and len(expected) > 50
 
 
+def test_no_text_travels_with_the_keys_of_titles(spark, capsys):
+    texts = [("Abcd",), ("Abxd",)]
+    near_titles(spark.createDataFrame(texts, "target string"), spark.createDataFrame(texts, "title string")).explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(key#", capsys.readouterr().out)
+    names = [re.sub(r"#\d+L?", "", columns) for columns in moved]
+    assert sorted(names) == ["name_hash, key, name_place", "target_hash, key, place"]
+
+
 def test_redirects_lead_on_and_loops_lead_nowhere(spark, tmp_dir):
     lines = [
         revision("Main_Page", 1, "[[Old]]"),
