@@ -203,7 +203,8 @@ def link_cores(network: PageNetwork) -> DataFrame:
     its members k neighbours within the set. It starts at the number of neighbours; then each
     round lowers it to the greatest h for which h neighbours have at least h, until nothing
     changes. Neighbours are counted by value, so a hub's many neighbours are summed up before
-    they meet.
+    they meet. Each round merges sorted rows, since a broadcast would send the state of all
+    pages through the driver again and again.
     """
     spark = network.pages.sparkSession
     out = new_scratch_dir(spark, "cores")
@@ -215,15 +216,15 @@ def link_cores(network: PageNetwork) -> DataFrame:
         rounds, total = 0, None
         while total != (now := state.agg(F.sum("core")).first()[0]):
             total, rounds = now, rounds + 1
-            near = links.join(state.select(F.col("id").alias("dst"), F.col("core").alias("value")), "dst")
+            near = links.join(state.select(F.col("id").alias("dst"), F.col("core").alias("value")).hint("merge"), "dst")
             own = state.select(F.col("id").alias("src"), F.col("core").alias("own"))
-            counted = near.groupBy("src", "value").agg(F.count("*").alias("n")).join(own, "src")
+            counted = near.groupBy("src", "value").agg(F.count("*").alias("n")).join(own.hint("merge"), "src")
             # What a neighbour has beyond a page's own value changes nothing.
             counted = counted.groupBy("src", F.least("value", "own").alias("value")).agg(F.sum("n").alias("n"))
             falling = Window.partitionBy("src").orderBy(F.desc("value"))
             h = counted.select(F.col("src").alias("id"), F.least("value", F.sum("n").over(falling)).alias("h"))
             lowered = h.groupBy("id").agg(F.max("h").alias("core"))
-            state = stored(state.drop("core").join(lowered, "id"), f"{work}/{rounds}")
+            state = stored(state.drop("core").join(lowered.hint("merge"), "id"), f"{work}/{rounds}")
         none = F.lit(0).cast("long")
-        pages = network.pages.join(state, "id", "left").select("title", *(F.coalesce(c, none).alias(c) for c in ("neighbours", "core")))
+        pages = network.pages.join(state.hint("merge"), "id", "left").select("title", *(F.coalesce(c, none).alias(c) for c in ("neighbours", "core")))
         return stored(pages, out)

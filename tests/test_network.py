@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from linkrank.operators import network as network_ops
 from linkrank.operators.network import click_distance, link_audit, link_cores, link_groups, page_network
 from tests.conftest import corpus
 
@@ -87,3 +88,16 @@ def test_pages_without_any_link_are_alone(spark):
 def test_a_line_without_title_tags_fails(spark):
     with pytest.raises(Exception, match="title"):
         link_audit(page_network(corpus(spark, ["no tags"]))).collect()
+
+
+def test_core_rounds_do_not_send_the_pages_through_the_driver(spark, monkeypatch):
+    network = page_network(corpus(spark, lines_of({"A": ["B", "C"], "B": ["C"], "C": ["D"], "D": []})))
+    plans, stored = [], network_ops.stored
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, path)
+
+    monkeypatch.setattr(network_ops, "stored", noted)
+    assert {r.title: r.core for r in link_cores(network).collect()} == {"A": 2, "B": 2, "C": 2, "D": 1}
+    assert len(plans) > 3 and not [plan for plan in plans if "Broadcast" in plan]
