@@ -6,6 +6,7 @@ import shutil
 
 from linkrank.operators.corpus import extract_links
 from linkrank.plans.pipeline import rank_corpus
+from linkrank.streaming import jobs
 from linkrank.streaming.jobs import (
     _snapshot_path,
     count_pages_stream,
@@ -92,3 +93,16 @@ def test_rerank_stream_publishes_the_full_ranking(spark, tmp_dir):
     assert [t for t, _ in got] == [t for t, _ in want]
     for (_, a), (_, b) in zip(got, want):
         assert abs(a - b) < 1e-12
+
+
+def test_rerank_stream_plans_the_rounds_once(spark, tmp_dir, monkeypatch):
+    adaptive, rank = [], jobs.rank_link_counts
+
+    def noted(counts, *args, **options):
+        adaptive.append(counts.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return rank(counts, *args, **options)
+
+    monkeypatch.setattr(jobs, "rank_link_counts", noted)
+    monkeypatch.setattr("tests.test_streaming.DUMPS", DUMPS[:1])
+    land_and_run(tmp_dir, lambda l, o, c: rerank_stream(spark, l, o, c, trigger={"availableNow": True}))
+    assert adaptive == ["false"]
