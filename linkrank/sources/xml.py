@@ -21,9 +21,10 @@ def read_pages(spark: SparkSession, paths: str | list[str], below: str = "") ->
     the file, without ``below`` and the slash after it where it begins so.
     """
     records = spark.read.option("lineSep", PAGE_OPEN).text(input_files(spark, paths))
-    page = F.regexp_replace(F.substring_index("value", PAGE_CLOSE, 1), r"\A\n+|\n+\z", "")
+    # Broken UTF-8 is mended first: half a character at the end would hide the newline after it.
+    page = F.btrim(F.make_valid_utf8(F.substring_index("value", PAGE_CLOSE, 1)), F.lit("\n"))
     return records.where(F.col("value").contains(PAGE_CLOSE)).select(
-        path_below(below).alias("file"), F.translate(page, "\n", " ").alias("value")
+        path_below(below).alias("file"), F.replace(page, F.lit("\n"), F.lit(" ")).alias("value")
     )
 
 

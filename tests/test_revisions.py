@@ -149,3 +149,10 @@ def test_pages_of_xml_dumps_become_lines(spark, tmp_dir):
     assert sorted(r.value for r in read_corpus(spark, out).collect()) == expected
     with pytest.raises(FileExistsError):
         flatten_dumps(spark, f"{tmp_dir}/in", out, below=tmp_dir)
+
+
+def test_pages_with_broken_characters_lose_the_newlines_at_their_ends(spark, tmp_dir):
+    os.makedirs(os.path.join(tmp_dir, "broken"))
+    with open(os.path.join(tmp_dir, "broken", "a.xml"), "wb") as f:
+        f.write(b"<dump>\n<page>\n\nA\xff\n\nB\xc3\n\n</page>\n</dump>\n")  # broken on purpose, made up for this test
+    assert [r.value for r in read_pages(spark, f"{tmp_dir}/broken").collect()] == ["A�  B�"]
